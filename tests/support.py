@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillmark.sources import schemas
+from tillmark.sources.literals import literal_table
 
 TABLES = {
     "transactions_raw": schemas.RAW_LINES,
@@ -91,3 +93,22 @@ def _same_value(found, expected) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-7) or (math.isnan(found) and math.isnan(expected))
     return found == expected
+
+
+def table(spark, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    return literal_table(spark, rows, schema)
+
+
+def by_key(rows: DataFrame, key: str) -> dict:
+    return {row[key]: row for row in rows.collect()}
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def pairwise_auc(scores: Sequence[float], labels: Sequence[int]) -> float:
+    """ROC-AUC by comparing every churner with every stayer."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    return float((np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2)

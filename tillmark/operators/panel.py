@@ -104,7 +104,7 @@ def overview(panel: DataFrame) -> DataFrame:
     """The size and overall churn rate of a panel, in one row."""
     return panel.agg(
         F.count("*").alias("panel_rows"),
-        F.size(F.collect_set("t0")).cast("bigint").alias("snapshots"),
+        F.count_distinct("t0").alias("snapshots"),
         F.count_distinct("customer_id").alias("customers"),
         F.avg("future_churn").alias("churn_rate"),
     )

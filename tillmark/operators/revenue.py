@@ -65,9 +65,10 @@ def monthly_category_net(transactions: DataFrame) -> DataFrame:
             settled(sum_or_zero(revenue)).alias("net_revenue"),
         )
     )
+    # Categories are free text, so a month is too large for a window; its total is one row per calendar month.
     months = cells.groupBy("month").agg(F.sum("gross_revenue").alias("month_gross"))
     return (
-        cells.join(months, "month")
+        cells.join(F.broadcast(months), "month")
         .withColumns({"month": month_label("month"), "gross_share": F.try_divide("gross_revenue", "month_gross")})
         .drop("month_gross")
     )

@@ -19,8 +19,8 @@ from tillmark.operators import evaluation, features, panel, rfm
 from tillmark.operators.cleaning import date_range
 from tillmark.operators.ranking import with_position
 from tillmark.operators.splitting import TemporalSplit
-from tillmark.plans.cleaning import history
-from tillmark.plans.panel import PANEL, build_churn_panel, churn_panel
+from tillmark.plans.panel import PANEL, build_churn_panel
+from tillmark.plans.upstream import churn_panel, history
 from tillmark.sources import schemas
 from tillmark.sources.inputs import Inputs
 from tillmark.sources.literals import literal_table

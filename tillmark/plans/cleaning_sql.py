@@ -1,7 +1,7 @@
 """The cleaning jobs in DuckDB SQL, over views named like the input tables."""
 
 LINE = "order_id, customer_id, order_date, product_id, category, quantity, unit_price, region"
-PRICE = "nullif(unit_price, 'NaN'::DOUBLE)"
+PRICE = "CASE WHEN NOT isnan(unit_price) THEN unit_price END"
 CLAMPED = f"CASE WHEN {PRICE} IS NOT NULL THEN greatest(least(unit_price, upper_fence), lower_fence) END"
 OUTSIDE = f"coalesce({PRICE} < lower_fence OR {PRICE} > upper_fence, false)"
 

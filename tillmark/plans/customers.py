@@ -12,7 +12,7 @@ from tillmark.concurrency import map_concurrently
 from tillmark.functions.dates import date_literal
 from tillmark.operators import features, rfm
 from tillmark.operators.cleaning import date_range
-from tillmark.plans.cleaning import history
+from tillmark.plans.upstream import current_features, history
 from tillmark.sources.inputs import Inputs
 from tillmark.sources.store import Store
 
@@ -62,12 +62,6 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.with_approximate_scores(measures)
 
 
-def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features without scores as of the last day of the history, for jobs that are run by themselves."""
-    transactions = history(spark, data_dir)
-    return features.as_of(transactions, Inputs(spark, data_dir).customers(), date_range(transactions)[1])
-
-
 def save_features(transactions: DataFrame, customers: DataFrame, store: Store) -> DataFrame:
     _, today = date_range(transactions)
     return save_scored(features.as_of(transactions, customers, today), today, store)

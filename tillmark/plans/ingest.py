@@ -9,7 +9,7 @@ from tillmark.errors import check_count
 from tillmark.operators import exports
 from tillmark.operators.cleaning import Cleaning
 from tillmark.plans.cleaning import save_audit
-from tillmark.sources import csv_files, schemas
+from tillmark.sources.csv_files import write_csv
 from tillmark.sources.inputs import Inputs
 from tillmark.sources.scratch import materialize
 from tillmark.sources.store import Store
@@ -44,7 +44,6 @@ def clean_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     classified = materialize(exports.classify_lines(Inputs(spark, data_dir).export_lines()))
     store.write(QUARANTINE, exports.rejected_lines(classified))
     cleaning = Cleaning.of(exports.valid_lines(classified))
-    csv_files.write_csv(cleaning.transactions(), store.path(CLEAN_CSV))
-    stored = csv_files.read_csv(spark, store.path(CLEAN_CSV), schemas.TRANSACTIONS)
+    stored = write_csv(cleaning.transactions(), store.path(CLEAN_CSV))
     save_audit(cleaning, stored, store, CLEAN_CSV_AUDIT)
     return stored

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import cohorts, revenue, sketches
-from tillmark.plans.cleaning import history
+from tillmark.plans.upstream import history
 from tillmark.sources.inputs import Inputs
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillmark.models.pca import Projection
 from tillmark.models.segmentation import CLUSTER_FEATURES, BehaviourSpace, Segmentation
 from tillmark.operators import rfm, segments
-from tillmark.plans.customers import current_features
+from tillmark.plans.upstream import current_features
 from tillmark.sources.scratch import materialize
 from tillmark.sources.store import Store
 

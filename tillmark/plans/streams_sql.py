@@ -2,9 +2,19 @@
 
 from tillmark.plans.cleaning_sql import FENCES, LINE, cleaned
 from tillmark.plans.customers_sql import features_at
+from tillmark.plans.ingest_sql import JUDGED_LINES
 from tillmark.plans.refresh_sql import LAST_MERGED_DAY, MERGE_FEED_INTO_CLEAN
 from tillmark.plans.revenue_sql import LAST_DAY
 
+STREAM_CSV_FOLDER = f"""
+SELECT file_name, count(*) AS lines, count(*) FILTER (is_valid) AS valid_lines,
+       count(*) FILTER (is_valid IS NULL) AS skipped_lines, count(*) FILTER (NOT is_valid) AS rejected_lines,
+       coalesce(sum(quantity) FILTER (is_valid), 0)::BIGINT AS net_quantity,
+       min(order_date) FILTER (is_valid) AS first_date, max(order_date) FILTER (is_valid) AS last_date
+FROM export_lines LEFT JOIN (SELECT *, reason IS NULL AS is_valid FROM ({JUDGED_LINES})) USING (file_name, line_no)
+GROUP BY file_name
+"""
+
 _DELIVERED = f"SELECT {LINE}, min(received_at) AS first_received_at FROM transaction_feed GROUP BY ALL"
 STREAM_CLEAN_LINES = cleaned(_DELIVERED, FENCES, ", first_received_at")
 

@@ -26,6 +26,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 def _single_machine(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": f"{cores + 2}g",
         "spark.sql.shuffle.partitions": str(cores),
         # Opening and listing files is cheap on a local disk, so small files are split and listed in place.
         "spark.sql.files.openCostInBytes": "512k",

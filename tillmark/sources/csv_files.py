@@ -11,33 +11,31 @@ from pyspark.sql.types import StructType
 
 from tillmark.sources.scratch import materialize
 
-# Inner quotes are doubled, blanks are data, and only a line feed ends a record.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# Inner quotes are doubled, and blanks are data.
+_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_csv(table: DataFrame, folder: str) -> None:
-    """Write a CSV folder with headers. Null is an empty field and empty text is ``""``."""
-    table.write.mode("overwrite").options(**_DIALECT).csv(folder)
+def write_csv(table: DataFrame, folder: str) -> DataFrame:
+    """Write a CSV folder with headers and return a reader of it. Null is an empty field; empty text is ``""``."""
+    table.write.mode("overwrite").options(**_DIALECT).csv(folder, lineSep="\n")
+    return read_csv(table.sparkSession, folder, table.schema, line_end="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read well-formed CSV under a declared schema, failing on a wrong header or a broken record."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str | None = None) -> DataFrame:
+    """Read well-formed CSV under a declared schema, failing on a wrong header or a broken record.
+
+    Any usual line end is accepted unless one is named, in which case the others may stand within fields.
+    """
     # By default Spark reads "" as null too; naming a null text that never occurs keeps the two apart.
     reader = spark.read.options(**_DIALECT, nullValue=uuid4().hex, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(schema).csv(path)
+    return reader.csv(path, schema, lineSep=line_end)
 
 
 def text_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of text files, each with the file and the block of it that it came from."""
     return reader.text(path, lineSep="\n").select(
         F.col("_metadata.file_path"),
-        F.col("_metadata.file_name"),
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )

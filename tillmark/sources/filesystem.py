@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -28,10 +30,20 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away when the application ends. It must be new, so nothing else is lost."""
-    filesystem, location = _resolve(spark, path)
-    if filesystem.exists(location):
-        raise FileExistsError(path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
+class TemporaryFolder:
+    """A folder that goes away when it is released, or else when the application ends.
+
+    It must be new, so removing it can never lose anything that this run did not put there.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        self._filesystem, self._location = _resolve(spark, self.path)
+        if self._filesystem.exists(self._location):
+            raise FileExistsError(self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def release(self) -> None:
+        self._filesystem.cancelDeleteOnExit(self._location)
+        self._filesystem.delete(self._location, True)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.sources import filesystem
+from tillmark.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_tables: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_tables")
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may leave it unset."""
@@ -20,7 +24,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = _new_folder(spark, Path(tempfile.gettempdir()).as_uri(), "tillmark")
+        folder = TemporaryFolder(spark, Path(tempfile.gettempdir()).as_uri(), "tillmark").path
     if context.getCheckpointDir() is None:
         # Spark ML's tree ensembles cut their lineage only when the context has a folder too.
         context.setCheckpointDir(folder)
@@ -29,7 +33,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that lasts as long as the application."""
-    return _new_folder(spark, checkpoint_dir(spark), label)
+    return TemporaryFolder(spark, checkpoint_dir(spark), label).path
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -39,12 +43,20 @@ def materialize(table: DataFrame) -> DataFrame:
     optimizer how large the table really is.
     """
     spark = table.sparkSession
-    folder = scratch_folder(spark, "table")
-    table.write.mode("append").parquet(folder)
-    return spark.read.schema(table.schema).parquet(folder)
-
-
-def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
-    folder = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    folder = TemporaryFolder(spark, checkpoint_dir(spark), "table")
+    _scoped_tables.get([]).append(folder)
+    table.write.mode("append").parquet(folder.path)
+    return spark.read.schema(table.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the tables materialized within the block at its end, not at the end of the application."""
+    folders: list[TemporaryFolder] = []
+    outer = _scoped_tables.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(outer)
+        for folder in folders:
+            folder.release()

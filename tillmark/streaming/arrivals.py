@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
 from tillmark.sources import csv_files, filesystem, schemas
+from tillmark.sources.scratch import scratch_scope
 from tillmark.sources.store import Store
 
 Sink = Callable[[DataFrame, int], None]
@@ -47,8 +48,12 @@ class Landing:
         return store.spark.readStream.options(maxFileAge="36500d", **limit)
 
     def _run(self, stream: DataFrame, store: Store, sink: Sink) -> None:
+        def handle(batch: DataFrame, number: int) -> None:
+            with scratch_scope():
+                sink(batch, number)
+
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", store.path("checkpoint"))
+        writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", store.path("checkpoint"))
         query = writer.trigger(**trigger).start()
         try:
             query.awaitTermination()

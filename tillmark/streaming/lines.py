@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
@@ -13,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillmark.functions.dates import month_label
 from tillmark.operators.cleaning import LINE_COLUMNS, Cleaning, PriceFences, apply_rules
+from tillmark.operators.joins import thinned
 from tillmark.sources import schemas
 from tillmark.sources.batches import NO_BATCH, BatchTable
 from tillmark.sources.store import Store
@@ -25,9 +25,6 @@ SCHEMA = schemas.columns(schemas.TRANSACTIONS, first_received_at=schemas.TIMESTA
 _STORED = schemas.columns(SCHEMA, **{f"raw_{name}": schemas.RAW_LINES[name].dataType for name in _CHANGED})
 _FENCES = schemas.columns(q1=schemas.DOUBLE, q3=schemas.DOUBLE)
 
-# Up to this many rows, a batch's 8-byte key hashes are broadcast to thin out the stored side of a join.
-MAX_BROADCAST_KEYS = 5_000_000
-
 
 class CleanLines:
     """The first batch is the history and each later batch holds the lines that one delivery added."""
@@ -124,11 +121,3 @@ class LineView(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as it stands."""
-
-
-def thinned(table: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int) -> DataFrame:
-    """Drop rows whose key cannot be in the batch, without a shuffle. Too large a batch drops nothing."""
-    if batch_rows > MAX_BROADCAST_KEYS:
-        return table
-    hashes = batch.select(F.xxhash64(*key).alias("batch_key"))
-    return table.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("batch_key"), "left_semi")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.cleaning import latest_date, purchases
+from tillmark.operators.joins import thinned
 from tillmark.operators.rfm import CHURN_DAYS
 from tillmark.operators.spells import activity_spells
 from tillmark.sources.batches import BatchTable
 from tillmark.sources.schemas import BIGINT, BOOLEAN, DATE, STRING, columns
 from tillmark.sources.store import Store
-from tillmark.streaming.lines import thinned
 
 _VISITS = columns(customer_id=STRING, order_id=BIGINT, order_date=DATE, is_return=BOOLEAN)
 _SPELLS = columns(
