@@ -26,3 +26,8 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
 def settled(amount: Column | str) -> Column:
     """A sum of money without the noise that depends on the order of addition, fit for comparing."""
     return F.round(amount, MONEY_DECIMALS)
+
+
+def two_decimals(ratio: Column) -> Column:
+    """A ratio as reports show it. Noise is dropped first, so an exact half goes the same way in every run."""
+    return F.round(F.round(ratio, 8), 2)

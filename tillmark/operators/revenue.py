@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import month_label, month_start
-from tillmark.functions.numbers import settled, sum_or_zero
+from tillmark.functions.numbers import settled, sum_or_zero, two_decimals
 from tillmark.operators.cleaning import latest_date, purchases
 from tillmark.operators.ranking import tile, with_position, with_rank
 from tillmark.sources.scratch import materialize
@@ -35,8 +35,8 @@ def with_growth(months: DataFrame) -> DataFrame:
     previous = F.lag(revenue).over(Window.orderBy("month"))
     return months.withColumns(
         {
-            "avg_order_value": F.round(revenue / F.col("orders"), 2),
-            "mom_growth_pct": F.round(F.try_divide(100 * (revenue - previous), previous), 2),
+            "avg_order_value": two_decimals(revenue / F.col("orders")),
+            "mom_growth_pct": two_decimals(F.try_divide(100 * (revenue - previous), previous)),
         }
     )
 
@@ -49,7 +49,7 @@ def category_shares(transactions: DataFrame) -> DataFrame:
     """Each category's purchase revenue and its percentage of the total, largest first."""
     categories = purchases(transactions).groupBy("category").agg(F.sum("line_revenue").alias("category_revenue"))
     total = categories.agg(F.sum("category_revenue")).scalar()
-    share = F.round(F.try_divide(100 * F.col("category_revenue"), total), 2)
+    share = two_decimals(F.try_divide(100 * F.col("category_revenue"), total))
     return categories.withColumn("pct_of_total_revenue", share).orderBy(F.desc("category_revenue"), "category")
 
 

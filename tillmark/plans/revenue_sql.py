@@ -5,10 +5,14 @@ from tillmark.plans.cleaning_sql import CLEAN_TRANSACTIONS, PURCHASES
 LAST_DAY = "(SELECT max(order_date) FROM transactions_raw)"
 
 
+def two_decimals(ratio: str) -> str:
+    return f"round(({ratio})::DECIMAL(30, 8), 2)::DOUBLE"
+
+
 def trend_of(transactions: str) -> str:
     return f"""
-    SELECT * EXCLUDE (previous), round(revenue / orders, 2) AS avg_order_value,
-           round(100 * (revenue - previous) / nullif(previous, 0), 2) AS mom_growth_pct
+    SELECT * EXCLUDE (previous), {two_decimals("revenue / orders")} AS avg_order_value,
+           {two_decimals("100 * (revenue - previous) / nullif(previous, 0)")} AS mom_growth_pct
     FROM (
         SELECT strftime(order_date, '%Y-%m') AS month, sum(line_revenue) AS revenue,
                count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS active_customers,
@@ -41,7 +45,8 @@ FROM (SELECT revenue_decile, count(*) AS customers, sum(total_orders)::BIGINT AS
 CATEGORY_SHARE_OF_REVENUE = f"""
 WITH bought AS ({PURCHASES})
 SELECT category, sum(line_revenue) AS category_revenue,
-       round(100 * category_revenue / nullif((SELECT sum(line_revenue) FROM bought), 0), 2) AS pct_of_total_revenue
+       {two_decimals("100 * category_revenue / nullif((SELECT sum(line_revenue) FROM bought), 0)")}
+           AS pct_of_total_revenue
 FROM bought GROUP BY category
 """
 
