@@ -1,10 +1,9 @@
-"""What all iterative fits share: cached input of a sensible layout, and a table of feature importances."""
+"""What all iterative fits share: checkpointed input of a sensible layout, and a table of feature importances."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,24 +15,19 @@ MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
-@contextmanager
-def cached_for_fitting(
+def laid_out_for_fitting(
     table: DataFrame, key: Sequence[str], rows: int, min_rows_per_task: int = MIN_ROWS_PER_TASK
-) -> Iterator[DataFrame]:
-    """Cache a table for many short passes, in as many partitions as its size repays.
+) -> DataFrame:
+    """Checkpoint a table for many short passes, in as many partitions as its size repays.
 
-    Rows are placed and ordered by their key. A lost partition is thus rebuilt exactly as it was, and
-    seeded fits repeat their results.
+    Rows are placed and ordered by their key, so seeded fits repeat their results. A checkpoint keeps that
+    layout when an executor is lost, and spares each of a fit's tasks from carrying the plan behind the table.
     """
     spark = table.sparkSession
     checkpoint_dir(spark)
     busy_cores = min(math.ceil(rows / min_rows_per_task), spark.sparkContext.defaultParallelism)
     partitions = max(busy_cores, math.ceil(rows / MAX_ROWS_PER_TASK), 1)
-    cached = table.repartition(partitions, *key).sortWithinPartitions(*key).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+    return table.repartition(partitions, *key).sortWithinPartitions(*key).checkpoint()
 
 
 def top_features(spark: SparkSession, importances: Iterable[tuple[str, float]], count: int) -> DataFrame:

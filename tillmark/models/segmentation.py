@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
@@ -14,7 +13,7 @@ from pyspark.sql.types import ArrayType
 from tillmark.errors import NotEnoughData
 from tillmark.models import scaling
 from tillmark.models.encoding import distinct_labels
-from tillmark.models.fitting import cached_for_fitting
+from tillmark.models.fitting import laid_out_for_fitting
 from tillmark.models.kmeans import Clustering, best_clusterings
 from tillmark.models.pca import Projection
 from tillmark.models.points import Points
@@ -66,8 +65,7 @@ class BehaviourSpace:
         """Each customer's cluster among ``k``, with the squared distance to that cluster's mean."""
         centres = means = [[0.0] * len(self.points.axes)]
         if self.customers:
-            with self._cached(self.vectors()) as points:
-                (clustering,) = best_clusterings(points, [k]).values()
+            (clustering,) = best_clusterings(self._laid_out(self.vectors()), [k]).values()
             centres, means = clustering.centres, clustering.means
         distance = self.points.squared_distance(means, F.col("cluster"))
         clustered = self.points.table.withColumn("cluster", self.points.nearest(centres))
@@ -76,11 +74,10 @@ class BehaviourSpace:
     def compare_cluster_counts(self, counts: Iterable[int] = CLUSTER_COUNTS) -> CountComparison:
         """Cluster for each count that the customers allow, and measure how well the clusters separate."""
         counts = [k for k in counts if k < self.customers]
-        with self._cached(self.vectors()) as points:
-            clusterings = {k: found for k, found in best_clusterings(points, counts).items() if k in counts}
+        points = self._laid_out(self.vectors())
+        clusterings = {k: found for k, found in best_clusterings(points, counts).items() if k in counts}
         labels = {f"cluster_of_{k}": points.nearest(found.centres) for k, found in clusterings.items()}
-        with self._cached(self.vectors().withColumns(labels)) as points:
-            scores = silhouettes(points, dict(zip(labels, clusterings)))
+        scores = silhouettes(replace(points, table=points.table.withColumns(labels)), dict(zip(labels, clusterings)))
         overall = {k: scores[label].overall for label, k in zip(labels, clusterings)}
         return CountComparison(self.customers, clusterings, overall)
 
@@ -91,8 +88,8 @@ class BehaviourSpace:
         rows = [(value, self.customers, None) for value in values]
         if len(values) > 1:
             group = F.coalesce(F.array_position(F.lit(values), F.col(column)), F.lit(len(values))) - 1
-            with self._cached(table.select("customer_id", *self.points.axes, group.alias("group"))) as points:
-                scores = silhouettes(points, {"group": len(values)})["group"]
+            points = self._laid_out(table.select("customer_id", *self.points.axes, group.alias("group")))
+            scores = silhouettes(points, {"group": len(values)})["group"]
             rows = zip(values, scores.sizes.tolist(), scores.means.tolist())
         return literal_table(table.sparkSession, rows, f"{column} string, customers bigint, silhouette double")
 
@@ -107,10 +104,9 @@ class BehaviourSpace:
         schema = "component int, feature string, loading double, explained_variance_ratio double"
         return literal_table(self.points.table.sparkSession, rows, schema)
 
-    @contextmanager
-    def _cached(self, table: DataFrame) -> Iterator[Points]:
-        with cached_for_fitting(table, [self.points.key], self.customers, _MIN_CUSTOMERS_PER_TASK) as cached:
-            yield replace(self.points, table=cached)
+    def _laid_out(self, table: DataFrame) -> Points:
+        ready = laid_out_for_fitting(table, [self.points.key], self.customers, _MIN_CUSTOMERS_PER_TASK)
+        return replace(self.points, table=ready)
 
 
 @dataclass(frozen=True)
