@@ -18,7 +18,7 @@ def test_words_start_after_any_uncased_character(spark):
 
 def test_agrees_with_python_on_random_text(spark):
     chance = random.Random(1)
-    alphabet = "abAB  '-$\\0\"éÉчЧßŉǆİ陶😀" + WHITE_SPACE[:8]
+    alphabet = "abAB  '-$\\0\"éÉчЧßŉǆǄªİ陶😀" + WHITE_SPACE[:8]
     labels = ["".join(chance.choices(alphabet, k=chance.randint(1, 9))) for _ in range(5000)]
     assert tidied(spark, labels) == [label.strip().title() for label in labels]
 

@@ -10,7 +10,8 @@ WHITE_SPACE = (
 )
 
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
-_WORD = r"[A-Z]\p{Ll}*+"
+# A capital with small letters, or a run from a script without case. Digraphs and ordinal marks need the full rule.
+_WORD = r"(?:[\p{Lu}&&[^ǄǇǊǱ]]\p{Ll}*+|[\p{Lo}&&[^ªº]]++)"
 _PLAINLY_TIDY = rf"\A[!-@]*+{_WORD}(?:[ -@]++{_WORD})*+\z"
 
 

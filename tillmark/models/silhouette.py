@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillmark.models.fitting import SEED
 from tillmark.models.points import KeyedSums, Points, grouped_sums, squared_distances
 
-LANDMARKS_PER_GROUP = 32
+LANDMARKS_PER_GROUP = 16
 # Each shell reaches twice as far from its landmark as the one before; the middle one has radius 1.
 SHELLS = 32
 _CELLS_PER_GROUP = LANDMARKS_PER_GROUP * SHELLS

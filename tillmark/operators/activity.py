@@ -2,7 +2,7 @@
 
 Distinct orders and categories do not add up over time, but their first purchases do. Once each of those is
 an entry of its own, a customer's totals on any date are plain sums, and a customer has at most one row per
-calendar day however many lines they have. Features, panels and incremental refreshes all build on this.
+calendar day however many lines they have. Panels, dated lookups and incremental refreshes build on this.
 """
 
 from __future__ import annotations

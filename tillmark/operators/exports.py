@@ -21,16 +21,20 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     names = schemas.RAW_LINES.names
     record, fields = F.col("record"), F.col("fields")
-    judged = (
+    texts = {f"{name}_text": csv_fields.field_text(F.get(fields, index)) for index, name in enumerate(names)}
+    values = {f.name: csv_fields.strictly_typed(F.col(f"{f.name}_text"), f.dataType) for f in schemas.RAW_LINES}
+    status = F.when(record.isin("", HEADER), SKIPPED).when(F.isnull("reason"), VALID).otherwise(REJECTED)
+    kept_text = F.when(F.isnotnull("reason"), F.col("line_text"))
+    return (
         lines.withColumn("record", csv_fields.without_line_marks(F.col("line_text")))
         .withColumn("fields", csv_fields.split_fields(record))
-        .withColumns({f"{name}_text": csv_fields.field_text(F.get(fields, i)) for i, name in enumerate(names)})
-        .withColumns({f.name: csv_fields.strictly_typed(F.col(f"{f.name}_text"), f.dataType) for f in schemas.RAW_LINES})
+        .withColumns(texts)
+        .withColumns(values)
         .withColumn("reason", _first_fault(fields))
+        # A filter on a plain column would be pushed down with the whole parse inlined, once for every field.
+        .withColumn("status", F.explode(F.array(status)))
+        .select("file_name", "line_no", "status", *names, kept_text.alias("line_text"), "reason")
     )
-    status = F.when(record.isin("", HEADER), SKIPPED).when(F.isnull("reason"), VALID).otherwise(REJECTED)
-    kept_text = F.when(F.isnotnull("reason"), F.col("line_text"))
-    return judged.select("file_name", "line_no", status.alias("status"), *names, kept_text.alias("line_text"), "reason")
 
 
 def valid_lines(classified: DataFrame) -> DataFrame:

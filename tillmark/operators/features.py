@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import date_literal
@@ -46,15 +46,34 @@ def from_totals(totals: DataFrame, *keep: str) -> DataFrame:
 
 def as_of(transactions: DataFrame, customers: DataFrame, day: date | None) -> DataFrame:
     """One row per customer signed up by ``day``, buyer or not."""
-    known = transactions.filter(F.col("order_date") <= date_literal(day))
-    return as_of_from_activity(activity.entries(known), customers, day)
+    cutoff = date_literal(day)
+    is_recent = F.datediff(cutoff, "order_date") < activity.RECENT_DAYS
+
+    def bought(column: str) -> Column:
+        return F.when(~F.col("is_return"), F.col(column))
+
+    totals = (
+        transactions.filter(F.col("order_date") <= cutoff)
+        .groupBy("customer_id")
+        .agg(
+            F.min(bought("order_date")).alias("first_purchase"),
+            F.max(bought("order_date")).alias("last_purchase"),
+            F.count_distinct(bought("order_id")).alias("frequency"),
+            F.sum(bought("line_revenue")).alias("monetary"),
+            F.count_distinct(bought("category")).alias("n_categories"),
+            F.count(bought("line_revenue")).alias("n_line_items"),
+            F.count_if("is_return").alias("n_returns"),
+            F.sum(F.when(is_recent, bought("line_revenue"))).alias("spend_last_30d"),
+        )
+    )
+    return _of_all_customers(totals, customers, cutoff)
 
 
 def as_of_from_activity(entries: DataFrame, customers: DataFrame, day: date | None) -> DataFrame:
     """As ``as_of``, from activity entries in place of transactions."""
     cutoff = date_literal(day)
     totals = activity.totals(entries.filter(F.col("day") <= cutoff), activity.recent_spend(cutoff))
-    return from_totals(customers.join(totals, "customer_id", "left").withColumn("as_of", cutoff))
+    return _of_all_customers(totals, customers, cutoff)
 
 
 def at_dates(transactions: DataFrame, customers: DataFrame, requests: DataFrame) -> DataFrame:
@@ -76,3 +95,7 @@ def at_last_activity(days: DataFrame, customers: DataFrame) -> DataFrame:
     dated = days.withColumn("as_of", F.max("day").over(Window.partitionBy("customer_id")))
     totals = activity.totals(dated, activity.recent_spend(F.col("as_of")), F.max("as_of").alias("as_of"))
     return from_totals(totals.join(customers, "customer_id"), "as_of")
+
+
+def _of_all_customers(totals: DataFrame, customers: DataFrame, cutoff: Column) -> DataFrame:
+    return from_totals(customers.join(totals, "customer_id", "left").withColumn("as_of", cutoff))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillmark.errors import CheckFailed, NotEnoughData
 from tillmark.functions.dates import date_literal
 from tillmark.operators import activity, features
+from tillmark.operators.cleaning import date_range
 from tillmark.operators.rfm import CHURN_DAYS, is_active_buyer
 from tillmark.sources import schemas
 from tillmark.sources.literals import literal_table
@@ -67,6 +68,11 @@ class Snapshots:
         return F.datediff(day, date_literal(self.first)) / self.stride
 
 
+def over_history(transactions: DataFrame, customers: DataFrame, stride: int = STRIDE_DAYS) -> DataFrame:
+    """The panel at every snapshot that the transactions allow."""
+    return build(transactions, customers, Snapshots.spanning(*date_range(transactions), stride))
+
+
 def build(transactions: DataFrame, customers: DataFrame, snapshots: Snapshots) -> DataFrame:
     """One row per snapshot ``t0`` and active buyer: features at ``t0``, and whether no purchase followed."""
     return build_from_activity(activity.entries(transactions), customers, snapshots)

@@ -9,25 +9,24 @@ from tillmark.operators.rfm import CHURN_DAYS
 
 
 def activity_spells(bought: DataFrame) -> DataFrame:
-    """One row per spell, from purchases with ``customer_id``, ``order_id`` and ``order_date``; repeats are fine.
+    """One row per spell, from the ``customer_id``, ``order_id`` and ``order_date`` of purchases.
+
+    Repeated rows do not change the result, but ``bought`` should hold few of them rather than one per line.
 
     An order may span dates and even spells. It counts in a spell on each date whose predecessor in that
     order lies before the spell. Orders are therefore reduced to counts per pair of dates first, and the
     window over a customer holds dates only, however many orders they placed.
     """
-    steps = (
-        bought.groupBy("customer_id", "order_id")
-        .agg(F.sort_array(F.collect_set("order_date")).alias("days"))
-        .select("customer_id", "days", F.posexplode("days").alias("step", "day"))
-        .groupBy("customer_id", "day", F.get("days", F.col("step") - 1).alias("order_seen_on"))
-        .agg(F.count("*").alias("orders"))
-    )
+    order_seen_on = F.lag("order_date").over(Window.partitionBy("customer_id", "order_id").orderBy("order_date"))
     timeline = Window.partitionBy("customer_id").orderBy("day")
-    continues = F.datediff("day", F.lag("day").over(timeline)) <= CHURN_DAYS
+    opening_day = F.when(F.datediff("day", "previous_day") <= CHURN_DAYS, None).otherwise(F.col("day"))
     counted_before = F.col("order_seen_on") >= F.col("spell_start")
     return (
-        steps.withColumns({"opens": F.when(continues, None).otherwise(F.col("day")), "previous_day": F.lag("day").over(timeline)})
-        .withColumns({"spell_start": F.max("opens").over(timeline), "first_day": F.min("day").over(timeline)})
+        bought.select("customer_id", F.col("order_date").alias("day"), order_seen_on.alias("order_seen_on"))
+        .groupBy("customer_id", "day", "order_seen_on")
+        .agg(F.count("*").alias("orders"))
+        .withColumn("previous_day", F.lag("day").over(timeline))
+        .withColumns({"spell_start": F.max(opening_day).over(timeline), "first_day": F.min("day").over(timeline)})
         .groupBy("customer_id", "spell_start")
         .agg(
             F.max("day").alias("spell_end"),

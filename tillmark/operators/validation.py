@@ -30,37 +30,32 @@ def input_checks(raw: DataFrame, customers: DataFrame, products: DataFrame) -> D
 
     Lines are counted per key before each join, so a very busy product or customer is never a hot key.
     """
-    return _checks_by_product(raw, products).unionByName(_checks_by_customer(raw, customers))
+    lines, unlisted = F.col("lines"), F.when(F.isnull("listed"), F.col("lines"))
+    faults = [F.count_if(F.expr(fails)).alias(name) for name, fails in LINE_CHECKS.items()]
+    per_product = raw.groupBy("product_id").agg(F.count("*").alias("lines"), *faults)
+    per_day = raw.groupBy("customer_id", "order_date").agg(F.count("*").alias("lines"))
+    per_customer = per_day.groupBy("customer_id").agg(F.sum("lines").alias("lines"))
+    early = F.when(F.col("order_date") < F.col("signup_date"), lines)
 
-
-def _checks_by_product(raw: DataFrame, products: DataFrame) -> DataFrame:
-    per_product = (
-        raw.groupBy("product_id")
-        .agg(F.count("*").alias("lines"), *[F.count_if(F.expr(fails)).alias(name) for name, fails in LINE_CHECKS.items()])
-        .join(products.select("product_id", F.lit(True).alias("listed")), "product_id", "left")
+    by_product = _tally(
+        per_product.join(products.selectExpr("product_id", "true AS listed"), "product_id", "left"),
+        lines,
+        {name: F.col(name) for name in LINE_CHECKS} | {"unknown_product": unlisted},
     )
-    lines = F.col("lines")
-    checks = {name: (lines, F.col(name)) for name in LINE_CHECKS}
-    return _tally(per_product, checks | {"unknown_product": (lines, F.when(F.isnull("listed"), lines))})
-
-
-def _checks_by_customer(raw: DataFrame, customers: DataFrame) -> DataFrame:
-    # A customer's list has one entry per calendar day at most.
-    per_customer = (
-        raw.groupBy("customer_id", "order_date")
-        .agg(F.count("*").alias("lines"))
-        .groupBy("customer_id")
-        .agg(F.sum("lines").alias("lines"), F.collect_list(F.struct("order_date", "lines")).alias("days"))
-        .join(customers.withColumn("listed", F.lit(1)), "customer_id", "full")
+    by_buyer = _tally(
+        per_day.join(customers.selectExpr("*", "true AS listed"), "customer_id", "left"),
+        lines,
+        {"unknown_customer": unlisted, "before_signup": early},
+    )
+    of_customers = _tally(
+        customers.join(per_customer, "customer_id", "left"),
+        F.lit(1),
+        {name: F.when(F.expr(fails), 1) for name, fails in CUSTOMER_CHECKS.items()},
     )
-    lines, listed = F.col("lines"), F.col("listed")
-    early_lines = F.expr("aggregate(days, 0L, (n, day) -> n + if(day.order_date < signup_date, day.lines, 0))")
-    checks = {"unknown_customer": (lines, F.when(listed.isNull(), lines)), "before_signup": (lines, early_lines)}
-    checks |= {name: (listed, F.when(F.expr(fails), listed)) for name, fails in CUSTOMER_CHECKS.items()}
-    return _tally(per_customer, checks)
+    return by_product.union(by_buyer).union(of_customers)
 
 
-def _tally(table: DataFrame, checks: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+def _tally(table: DataFrame, checked: Column, checks: Mapping[str, Column]) -> DataFrame:
     """Sum each check's checked and failed rows in one aggregation, and lay the checks out as rows."""
     results = [
         F.struct(
@@ -68,6 +63,6 @@ def _tally(table: DataFrame, checks: Mapping[str, tuple[Column, Column]]) -> Dat
             sum_or_zero(checked).alias("rows_checked"),
             sum_or_zero(failed).alias("rows_failed"),
         )
-        for name, (checked, failed) in checks.items()
+        for name, failed in checks.items()
     ]
     return table.agg(F.array(*results).alias("results")).select(F.inline("results"))

@@ -132,10 +132,9 @@ def score_active_customers(
     """Rank today's active customers by churn risk with the saved model, fitting ``setting`` if none is saved."""
     store, customers = Store(spark, out_dir), Inputs(spark, data_dir).customers()
     transactions = history(spark, data_dir)
-    start, today = date_range(transactions)
     if not ChurnModel.is_saved(store):
-        rows = materialize(panel.build(transactions, customers, panel.Snapshots.spanning(start, today)))
-        fit_before_test(rows, setting).save(store)
+        fit_before_test(materialize(panel.over_history(transactions, customers)), setting).save(store)
+    _, today = date_range(transactions)
     active = features.as_of(transactions, customers, today).filter(rfm.is_active_buyer())
     scored = ChurnModel.load(store).score(active).withColumn("obs_date", date_literal(today))
     scores = scored.select(

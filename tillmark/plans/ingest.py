@@ -34,7 +34,7 @@ def ingest_transaction_csv(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def rejected_csv_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the export lines that cannot be loaded, each with its place and the reason."""
-    classified = materialize(exports.classify_lines(Inputs(spark, data_dir).export_lines()))
+    classified = exports.classify_lines(Inputs(spark, data_dir).export_lines())
     return Store(spark, out_dir).write(QUARANTINE, exports.rejected_lines(classified))
 
 

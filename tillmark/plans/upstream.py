@@ -27,6 +27,4 @@ def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn panel, computed once for the many passes of a fit."""
-    transactions = history(spark, data_dir)
-    snapshots = panel.Snapshots.spanning(*date_range(transactions))
-    return materialize(panel.build(transactions, Inputs(spark, data_dir).customers(), snapshots))
+    return materialize(panel.over_history(history(spark, data_dir), Inputs(spark, data_dir).customers()))
