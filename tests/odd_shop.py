@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+from datetime import date, datetime
 
 from tests.support import day, line, moment
 from tillmark.operators.exports import HEADER
 
 LAST_DAY = 500
-CATEGORIES = ["Books", " books\t", "BOOKS\xa0", "kid'S e-bike", 'Vinyl 12", used', "чайная посуда", "陶器", "", "  ", None]
+CATEGORIES = ["Books", " books\t", "BOOKS\xa0", "kid'S e-bike", 'Vinyl 12", used', "чай", "陶器", "", "  ", None]
 REGIONS = ["North", "north ", "Unknown", "", "Åsen", None]
 PRICES = [4.99, 9.5, 10.0, 12.25, 19.99, 24.0, 31.4, 0.0, -3.0, 2500.0, None, math.nan]
 REGULARS = [f"C{number:02}" for number in range(24)]
@@ -33,6 +34,7 @@ def _random_lines(chance: random.Random, orders: range, days: range, customers:
     lines = []
     for order in orders:
         customer, ordered_on = chance.choice(customers), chance.choice(days)
+        dearest = 20 + ordered_on / 9
         for _ in range(chance.randint(1, 3)):
             lines.append(
                 line(
@@ -42,7 +44,7 @@ def _random_lines(chance: random.Random, orders: range, days: range, customers:
                     chance.choice(["P1", "P2", "P3", "DELISTED"]),
                     chance.choice(CATEGORIES),
                     chance.choice([1, 1, 2, 5, 0, -1]),
-                    chance.choice(PRICES) if chance.random() < 0.5 else round(chance.uniform(5, 20 + ordered_on / 9), 2),
+                    chance.choice(PRICES) if chance.random() < 0.5 else round(chance.uniform(5, dearest), 2),
                     chance.choice(REGIONS),
                 )
             )
@@ -93,10 +95,12 @@ def _feed(chance: random.Random, history: list[tuple]) -> list[tuple]:
         line(502, "C20", LAST_DAY + 110, quantity=-1),
         *[line(503, shared_by, LAST_DAY + 50) for shared_by in ("INSIDE", "OUTSIDE", "GUEST")],
     ]
-    return [
-        (*row, moment(max((row[2] - day(0)).days, LAST_DAY) + chance.choice([0, 0, -1, 7, 8, 60]), chance.randrange(24)))
-        for row in lines + chance.choices(lines, k=40)
-    ]
+
+    def arrival(ordered_on: date) -> datetime:
+        due = max((ordered_on - day(0)).days, LAST_DAY)
+        return moment(due + chance.choice([0, 0, -1, 7, 8, 60]), chance.randrange(24))
+
+    return [(*row, arrival(row[2])) for row in lines + chance.choices(lines, k=40)]
 
 
 def _updates() -> list[tuple]:

@@ -77,7 +77,7 @@ def test_trees_rank_held_out_churners_and_never_see_them(panel, split, setting):
     assert pairwise_auc(found.probability, found.future_churn) >= 0.68
     assert found.probability.between(0, 1).all()
     in_test = split.test.holds_row()
-    spoiled = panel.withColumns({name: F.when(in_test, 1).otherwise(F.col(name)) for name in ("future_churn", "monetary")})
+    spoiled = panel.withColumns({c: F.when(in_test, 1).otherwise(F.col(c)) for c in ("future_churn", "monetary")})
     again = in_order(churn.fit_before_test(spoiled, setting).score(split.test.of(panel)))
     assert again.probability.to_numpy() == pytest.approx(found.probability.to_numpy())
 
@@ -93,7 +93,8 @@ def test_training_stores_the_champion_and_a_matching_record(spark, medium_shop,
     store = Store(spark, str(tmp_path))
     results = by_key(store.read(churn.RESULTS), "model")
     baseline = results.pop(selection.BASELINE)
-    assert baseline[1:] == (None, None, split.train.rows, split.test.rows, 0.5, round(split.test.churn_rate, 4), 0, 0, 0, False)
+    assert baseline[1:5] == (None, None, split.train.rows, split.test.rows)
+    assert baseline[5:] == (0.5, round(split.test.churn_rate, 4), 0, 0, 0, False)
     for family, result in results.items():
         best = max((s for s in GRID if s.family == family), key=lambda setting: trials[setting].val_roc_auc)
         assert [s for s in GRID if s.family == family and trials[s].is_best] == [best]

@@ -71,19 +71,22 @@ def test_a_snapshot_needs_its_history_and_its_label_window():
 def test_the_stored_panel_is_in_order(spark, odd_data, tmp_path, as_on_a_cluster):
     build_churn_panel(spark, odd_data, str(tmp_path))
     files = sorted((tmp_path / PANEL).glob("t0=*/*.parquet"))
-    keys = [(file.parent.name, name) for file in files for name in pq.ParquetFile(file).read()["customer_id"].to_pylist()]
+    keys = [(f.parent.name, name) for f in files for name in pq.ParquetFile(f).read()["customer_id"].to_pylist()]
     assert len(files) > 6 and keys == sorted(keys)
 
 
 @pytest.mark.parametrize(
-    ("column", "value"), [("last_purchase", date(2099, 1, 1)), ("recency_days", 91), ("frequency", 0), ("future_churn", None)]
+    ("column", "value"),
+    [("last_purchase", date(2099, 1, 1)), ("recency_days", 91), ("frequency", 0), ("future_churn", None)],
 )
 def test_the_audit_refuses_an_unsound_panel(odd_panel, column, value):
     with pytest.raises(CheckFailed):
         panel.check_rows(odd_panel.withColumn(column, F.lit(value)))
 
 
-@pytest.mark.parametrize(("dates", "sizes"), [(1, [1, 0, 0]), (2, [1, 1, 0]), (3, [1, 1, 1]), (10, [6, 2, 2]), (19, [11, 3, 5])])
+@pytest.mark.parametrize(
+    ("dates", "sizes"), [(1, [1, 0, 0]), (2, [1, 1, 0]), (3, [1, 1, 1]), (10, [6, 2, 2]), (19, [11, 3, 5])]
+)
 def test_the_split_divides_dates_in_time_order(spark, dates, sizes):
     rows = [(day(30 * n), row % 2) for n in reversed(range(dates)) for row in range(n + 1)]
     split = TemporalSplit.of(table(spark, rows, "t0 date, future_churn int"))

@@ -105,7 +105,7 @@ def test_orders_spread_over_landing_files_count_once(spark, odd_data, tmp_path,
 def test_a_late_purchase_joins_two_spells(spark, tmp_path):
     def after(name, *lines):
         write_parquet(tmp_path / "landing" / f"{name}.parquet", lines, schemas.RAW_LINES)
-        spells = streams.stream_activity_spells(spark, "unused", str(tmp_path / "out"), Landing(str(tmp_path / "landing")))
+        spells = streams.stream_activity_spells(spark, "unused", str(tmp_path), Landing(str(tmp_path / "landing")))
         return [(row.customer_id, *row[3:]) for row in sorted(spells.collect())]
 
     apart = after("first", line(1, "A", 0), line(1, "A", 180), line(2, "B", 90))
@@ -145,7 +145,8 @@ def test_streamed_scores_are_those_of_the_model_fitted_on_the_history(spark, odd
 
 def test_a_batch_moves_each_centre_to_the_mean_of_its_customers(spark, odd_data, tmp_path):
     write_parquet(tmp_path / "landing" / "feed.parquet", odd_shop.tables()["transaction_feed"], schemas.FEED)
-    centres = streams.stream_segment_centres(spark, odd_data, str(tmp_path), Landing(str(tmp_path / "landing"))).toPandas()
+    landing = Landing(str(tmp_path / "landing"))
+    centres = streams.stream_segment_centres(spark, odd_data, str(tmp_path), landing).toPandas()
     model = SegmentModel.load(Store(spark, str(tmp_path / "stream_segment_centres")))
     now = customers_sql.features_on(refresh_sql.LAST_MERGED_DAY, refresh_sql.MERGE_FEED_INTO_CLEAN)
     features = run_sql(odd_data, now).to_pandas()

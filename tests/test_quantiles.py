@@ -30,7 +30,8 @@ def test_equal_to_sorting_on_awkward_distributions(spark):
 
 
 def test_a_weight_counts_as_that_many_rows(spark):
-    values = table(spark, [(0, 1.0, 3 * 10**12), (0, 2.0, 1), (0, 7.0, 3 * 10**12)], "series int, value double, weight long")
+    rows = [(0, 1.0, 3 * 10**12), (0, 2.0, 1), (0, 7.0, 3 * 10**12)]
+    values = table(spark, rows, "series int, value double, weight long")
     assert series_quantiles(values, 1, [0.25, 0.5, 0.75]) == [Quantiles(6 * 10**12 + 1, (1.0, 2.0, 7.0))]
 
 

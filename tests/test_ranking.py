@@ -43,9 +43,8 @@ def test_tiles_equal_ntile_for_every_small_size(spark):
 def test_running_sums_restart_in_each_group(tied_rows):
     rows = tied_rows.selectExpr("string(coalesce(value, -1) < 8) AS kind", "id", "bigint(id % 5) AS amount")
     group = Window.partitionBy("kind")
-    expected = rows.withColumns(
-        {"running_amount": F.sum("amount").over(group.orderBy(F.desc("id"))), "total_amount": F.sum("amount").over(group)}
-    )
+    running, total = F.sum("amount").over(group.orderBy(F.desc("id"))), F.sum("amount").over(group)
+    expected = rows.withColumns({"running_amount": running, "total_amount": total})
     assert_same_table(ranking.with_running_sums(rows, "kind", F.desc("id"), ["amount"]), expected)
 
 

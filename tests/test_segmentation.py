@@ -78,7 +78,8 @@ def segment_store(spark, small_shop, tmp_path_factory):
 
 def test_kmeans_is_as_good_as_ten_plain_starts(spark, medium_shop, points):
     found = in_order(segments.kmeans_clusters(spark, medium_shop))
-    assert found.squared_distance.to_numpy() == pytest.approx(assert_good_clustering(points, found.cluster.to_numpy(), 4))
+    distances = assert_good_clustering(points, found.cluster.to_numpy(), 4)
+    assert found.squared_distance.to_numpy() == pytest.approx(distances)
 
 
 def test_cluster_counts_are_compared_by_true_inertia_and_silhouette(spark, medium_shop, space, points):
@@ -164,7 +165,8 @@ def test_clusters_are_named_from_their_means(segment_store):
             "Steady / Average": True,
         }
         assert name == next(candidate for candidate, fit in fits.items() if fit)
-    assert set(rows.k) == {rows.cluster.nunique()} == {segment_store.read("cluster_counts").filter("is_chosen").first().k}
+    chosen = segment_store.read("cluster_counts").filter("is_chosen").first().k
+    assert set(rows.k) == {rows.cluster.nunique()} == {chosen}
     assert segment_store.read("segment_map").count() == len(rows)
 
 

@@ -30,8 +30,8 @@ def assert_near_exact_quintiles(scored):
     rows = scored.toPandas()
     n, slack = len(rows), math.ceil(0.01 * len(rows)) + 1
     exact = [max(1, math.ceil(5 * index / max(n - 1, 1))) for index in range(n)]
-    measures = [(rows.recency_days, 6 - rows.r_score), (rows.frequency, rows.f_score), (rows.monetary.round(4), rows.m_score)]
-    for values, quintiles in measures:
+    measures = [rows.recency_days, rows.frequency, rows.monetary.round(4)]
+    for values, quintiles in zip(measures, [6 - rows.r_score, rows.f_score, rows.m_score]):
         pairs = sorted(set(zip(values, quintiles)))
         assert len(pairs) == values.nunique() and [q for _, q in pairs] == sorted(q for _, q in pairs)
         for value, quintile in pairs:

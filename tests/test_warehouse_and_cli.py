@@ -8,7 +8,8 @@ from tillmark.sources.store import Store
 
 @pytest.fixture
 def data_dir(tmp_path):
-    return write_inputs(tmp_path / "in", transactions_raw=[line(1), line(2, on=40)], customers_raw=[("A", None, None, None)])
+    lines, customers = [line(1), line(2, on=40)], [("A", None, None, None)]
+    return write_inputs(tmp_path / "in", transactions_raw=lines, customers_raw=customers)
 
 
 def test_loading_again_replaces_the_catalog_tables(spark, odd_data, data_dir, tmp_path):
@@ -33,7 +34,8 @@ def test_an_unknown_analysis_is_refused_before_any_work(spark):
 
 
 def test_a_sql_file_runs_as_a_named_analysis(spark, data_dir, tmp_path):
-    (tmp_path / "units.sql").write_text("SELECT sum(quantity) AS units FROM transactions JOIN customers USING (customer_id)")
+    query = "SELECT sum(quantity) AS units FROM transactions JOIN customers USING (customer_id)"
+    (tmp_path / "units.sql").write_text(query)
     out = str(tmp_path / "out")
     options = ["--input", data_dir, "--output", out, "--catalog", str(tmp_path), "--only", "units"]
     assert cli.run(spark, cli.parse(["run_named_analyses", *options])).collect() == [("units", 1, "units", None)]
@@ -41,10 +43,11 @@ def test_a_sql_file_runs_as_a_named_analysis(spark, data_dir, tmp_path):
 
 
 def test_a_plain_result_is_stored_under_the_name_of_its_job(spark, odd_data, tmp_path):
-    options = ["--input", odd_data, "--output", str(tmp_path), "--as-of", "2022-07-01"]
+    options = ["--input", odd_data, "--output", str(tmp_path), "--as-of", "2022-07-01", "--csv"]
     cli.run(spark, cli.parse(["customer_features_as_of", *options]))
     stored = Store(spark, str(tmp_path)).read("customer_features_as_of")
     assert stored.select("customer_id", "recency_days").collect() == [("NEVER_BOUGHT", 16)]
+    assert any("NEVER_BOUGHT,starter" in part.read_text() for part in tmp_path.glob("*_csv/*.csv"))
 
 
 def test_help_describes_every_job(capsys):

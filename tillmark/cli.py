@@ -28,6 +28,7 @@ from tillmark.plans import (
     warehouse,
 )
 from tillmark.session import build_session
+from tillmark.sources.csv_files import write_csv
 from tillmark.sources.store import Store
 from tillmark.streaming.arrivals import Landing
 
@@ -88,13 +89,17 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--input", required=True, help="folder of the raw tables")
         command.add_argument("--output", help="folder for the results; without it nothing is kept")
+        command.add_argument("--csv", action="store_true", help="also store the result as <output>/<job>_csv")
         command.add_argument("--local-cores", type=int, help="run on this machine, not where spark-submit says")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         for option in (parameter for parameter in _parameters(job) if parameter in _OPTIONS):
             command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])
         if "landing" in _parameters(job):
             command.add_argument("--poll-interval", help="keep running and look for files this often: '1 minute'")
-    return parser.parse_args(argv)
+    arguments = parser.parse_args(argv)
+    if arguments.csv and not arguments.output:
+        parser.error("--csv needs --output")
+    return arguments
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -103,10 +108,14 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
     if "landing" in options:
         options["landing"] = Landing(arguments.landing, arguments.poll_interval)
+    store = Store(spark, arguments.output)
     if "out_dir" in _parameters(job):
-        return job(spark, arguments.input, arguments.output, **options)
-    result = job(spark, arguments.input, **options)
-    return Store(spark, arguments.output).write(arguments.job, result) if arguments.output else result
+        result = job(spark, arguments.input, arguments.output, **options)
+    else:
+        result = store.write(arguments.job, job(spark, arguments.input, **options))
+    if arguments.csv:
+        write_csv(result, store.path(f"{arguments.job}_csv"))
+    return result
 
 
 def main(argv: Sequence[str] | None = None) -> None:

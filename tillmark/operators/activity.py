@@ -7,8 +7,6 @@ calendar day however many lines they have. Panels, dated lookups and incremental
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -25,16 +23,21 @@ AMOUNTS = columns(
 )
 SCHEMA = columns(columns(customer_id=STRING, day=DATE), AMOUNTS)
 
-# The amounts that count first purchases, and the column whose values each of them counts.
-FIRST_PURCHASES = {"new_orders": "order_id", "new_categories": "category"}
 RECENT_DAYS = 30
 
 
 def entries(transactions: DataFrame) -> DataFrame:
     """An entry for every line, and for each customer's first purchase in every order and category."""
+    orders = as_entries(first_purchases(transactions, "order_id"), F.col("day"), new_orders=F.lit(1))
+    categories = as_entries(first_purchases(transactions, "category"), F.col("day"), new_categories=F.lit(1))
+    return line_entries(transactions).union(orders).union(categories)
+
+
+def line_entries(transactions: DataFrame) -> DataFrame:
+    """The entries that follow from each line alone."""
     bought = ~F.col("is_return")
     spend = F.when(bought, F.col("line_revenue"))
-    lines = as_entries(
+    return as_entries(
         transactions,
         F.col("order_date"),
         purchase_lines=bought,
@@ -42,11 +45,22 @@ def entries(transactions: DataFrame) -> DataFrame:
         return_lines=~bought,
         spend=F.coalesce(spend, F.lit(0.0)),
     )
-    firsts = [
-        as_entries(first_purchases(transactions, column), F.col("day"), **{amount: F.lit(1)})
-        for amount, column in FIRST_PURCHASES.items()
-    ]
-    return reduce(DataFrame.union, firsts, lines)
+
+
+def revised_entries(fresh: DataFrame, known: DataFrame, amount: str) -> DataFrame:
+    """The entries to add when ``fresh`` first purchases meet ``known`` ones that are counted already.
+
+    An unknown one counts on its day. One that is earlier than the known one moves that count back.
+    """
+    key = [name for name in fresh.columns if name != "day"]
+    steps = "inline(array(struct(day AS on_day, 1 AS step), struct(known_day AS on_day, -1 AS step)))"
+    revisions = (
+        fresh.join(known.withColumnRenamed("day", "known_day"), key, "left")
+        .filter("known_day IS NULL OR day < known_day")
+        .selectExpr("customer_id", steps)
+        .filter("on_day IS NOT NULL")
+    )
+    return as_entries(revisions, F.col("on_day"), **{amount: F.col("step")})
 
 
 def as_entries(table: DataFrame, day: Column, **amounts: Column) -> DataFrame:

@@ -46,8 +46,9 @@ def audit(cleaning: Cleaning, panel: DataFrame, snapshots: Snapshots) -> DataFra
 def fences_as_of(lines: DataFrame, snapshots: Snapshots) -> list[PriceFences]:
     """The fences that a cleaning on each snapshot date would have found."""
     first_seen = snapshots.date_of(snapshots.next_number(F.col("order_date"))).alias("first_seen")
-    counts = materialize(lines.groupBy(first_seen, F.col("unit_price").alias("value")).agg(F.count("*").alias("weight")))
-    known = counts.select(F.explode(snapshots.numbers_between(F.col("first_seen"))).alias("series"), "value", "weight")
+    counts = materialize(lines.groupBy(first_seen, "unit_price").agg(F.count("*").alias("weight")))
+    snapshot = F.explode(snapshots.numbers_between(F.col("first_seen")))
+    known = counts.select(snapshot.alias("series"), F.col("unit_price").alias("value"), "weight")
     return [PriceFences(*quartiles.values) for quartiles in series_quantiles(known, snapshots.count, QUARTILES)]
 
 

@@ -74,7 +74,8 @@ def tile(position: Column, total_rows: Column, tiles: int) -> Column:
 
 def _sliced(table: DataFrame, order: Sequence[Column]) -> DataFrame:
     ordered = table.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(places))
 
 
 def _positioned(rows: DataFrame) -> DataFrame:

@@ -19,11 +19,12 @@ AUC_QUANTILES = 500
 def price_fences(raw: DataFrame) -> DataFrame:
     """Quartiles and fences of the distinct lines' prices, in one pass that stores nothing."""
     price = cleaning.raw_price()
+    quartiles = F.percentile_approx(price, cleaning.QUARTILES, SKETCH_ACCURACY)
     q1, q3 = F.col("quartiles")[0], F.col("quartiles")[1]
     reach = cleaning.FENCE_WIDTH * (q3 - q1)
     return (
         cleaning.distinct_lines(raw.filter(price.isNotNull()))
-        .agg(F.count("*").alias("prices"), F.percentile_approx(price, cleaning.QUARTILES, SKETCH_ACCURACY).alias("quartiles"))
+        .agg(F.count("*").alias("prices"), quartiles.alias("quartiles"))
         .select(
             "prices",
             q1.alias("q1"),
@@ -98,7 +99,8 @@ def monthly_roc_auc(outcomes: DataFrame) -> DataFrame:
         .agg(F.sum(is_positive).alias("churners"), F.sum(1 - is_positive).alias("stayers"))
         .withColumn("above", F.sum("churners").over(Window.partitionBy("model", "month").orderBy(score.desc())))
     )
-    return points.groupBy(exact).agg(share_of_pairs_won(F.col("churners"), F.col("stayers"), F.col("above")).alias("roc_auc"))
+    roc_auc = share_of_pairs_won(F.col("churners"), F.col("stayers"), F.col("above"))
+    return points.groupBy(exact).agg(roc_auc.alias("roc_auc"))
 
 
 def _distinct_sketch(column: str, counts: Column | None = None) -> Column:

@@ -86,7 +86,8 @@ class TemporalSplit:
         snapshots = tuple(sorted(counts.collect()))
         val_start = max(1, len(snapshots) * TRAIN_PERCENT // 100)
         test_start = val_start + max(1, len(snapshots) * VAL_PERCENT // 100)
-        return cls(Period(snapshots[:val_start]), Period(snapshots[val_start:test_start]), Period(snapshots[test_start:]))
+        train, val, test = snapshots[:val_start], snapshots[val_start:test_start], snapshots[test_start:]
+        return cls(Period(train), Period(val), Period(test))
 
     @property
     def before_test(self) -> Period:

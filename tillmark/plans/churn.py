@@ -174,7 +174,7 @@ def save_training(
         }
     )
     store.write_document(METRICS, _metrics_document(comparison, stored["churn_class_report"]), METRICS_SCHEMA)
-    return stored[RESULTS]
+    return stored[RESULTS].orderBy("model")
 
 
 def _metrics_document(comparison: Comparison, class_report: DataFrame) -> dict:

@@ -38,7 +38,8 @@ def features_at(transactions: str, dated_customers: str) -> str:
 
 
 def features_on(day: str, transactions: str = CLEAN_TRANSACTIONS, customers: str = "FROM customers_raw") -> str:
-    return f"SELECT * EXCLUDE (as_of) FROM ({features_at(transactions, f'SELECT *, {day} AS as_of FROM ({customers})')})"
+    dated_customers = f"SELECT *, {day} AS as_of FROM ({customers})"
+    return f"SELECT * EXCLUDE (as_of) FROM ({features_at(transactions, dated_customers)})"
 
 
 def scored(features: str) -> str:

@@ -36,6 +36,12 @@ LEFT JOIN (SELECT *, min(t0) OVER (PARTITION BY customer_id) AS entered FROM ({B
 GROUP BY t0
 """
 
+CHURN_PANEL_OVERVIEW = f"""
+SELECT count(*) AS panel_rows, count(DISTINCT t0) AS snapshots, count(DISTINCT customer_id) AS customers,
+       avg(future_churn) AS churn_rate
+FROM ({BUILD_CHURN_PANEL})
+"""
+
 _KNOWN_LINES = f"SELECT * FROM ({_SNAPSHOTS}) JOIN ({DISTINCT_LINES}) ON order_date <= t0"
 PANEL_LEAKAGE_AUDIT = f"""
 WITH audited AS (

@@ -54,19 +54,25 @@ class BatchTable:
         newest = rows.groupBy(self._partition_by).agg(F.max(BATCH).alias(BATCH))
         return rows.join(F.broadcast(newest), key, "left_semi").select(self._schema.names)
 
-    def current(self, *key: str) -> DataFrame:
-        """The table as upserts leave it: for each key, its rows in the newest batch that has any."""
+    def current(self, *key: str, among: DataFrame | None = None) -> DataFrame:
+        """The table as upserts leave it: for each key, its rows in the newest batch that has any.
+
+        ``among`` limits it to the keys that occur in another table.
+        """
         numbers = self._numbers()
         rows = self._scan(numbers)
+        if among is not None:
+            wanted = among.select(*[F.col(name).alias(f"wanted_{name}") for name in key]).distinct()
+            rows = rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in key], "left_semi")
         if len(numbers) > 1:
             newest_first = Window.partitionBy(*key).orderBy(F.desc(BATCH))
             rows = rows.withColumn("age", F.rank().over(newest_first)).filter("age = 1")
         return rows.select(self._schema.names)
 
     def _numbers(self) -> list[int]:
-        names = filesystem.child_names(self._store.spark, self._store.folder)
-        prefix = f"{BATCH}="
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix) and self._store.has(name))
+        names, prefix = filesystem.child_names(self._store.spark, self._store.folder), f"{BATCH}="
+        committed = [name for name in names if name.startswith(prefix) and self._store.has(name)]
+        return sorted(int(name.removeprefix(prefix)) for name in committed)
 
     def _scan(self, numbers: list[int]) -> DataFrame:
         spark, schema = self._store.spark, schemas.columns(self._schema, **{BATCH: schemas.BIGINT})

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType
 from tillmark.models.churn import ChurnModel
 from tillmark.models.segmentation import CLUSTER_FEATURES, BehaviourSpace, SegmentModel
 from tillmark.operators import activity, features, panel
+from tillmark.operators.joins import thinned
 from tillmark.operators.panel import PREDICTION_DAYS, Snapshots
 from tillmark.sources import schemas
 from tillmark.sources.batches import NO_BATCH
@@ -21,22 +22,49 @@ from tillmark.sources.schemas import BIGINT, DATE, DOUBLE, INT, STRING, columns
 from tillmark.streaming.lines import CleanLines, Increment, LineView
 
 
+class FirstCategories(LineView):
+    """When each customer first bought in each category, so that no batch has to search the lines for it."""
+
+    name = "first_categories"
+    schema = columns(customer_id=STRING, category=STRING, day=DATE)
+    key = ("customer_id", "category")
+
+    def changes(self, increment: Increment) -> DataFrame:
+        return activity.first_purchases(increment.added, "category")
+
+    def read(self) -> DataFrame:
+        return self._earliest(self.table.read())
+
+    def fresh_and_known(self, increment: Increment) -> tuple[DataFrame, DataFrame]:
+        """The first purchases among the added lines, and the earlier ones that they may meet."""
+        known = thinned(self.table.read(through=increment.seen), increment.added, self.key, increment.rows)
+        return self._earliest(self.table.read(after=increment.seen)), self._earliest(known)
+
+    def _earliest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(F.min("day").alias("day"))
+
+
 class Activity(LineView):
     """Activity entries summed by customer and day. Batches only ever add to it."""
 
     name = "customer_activity"
     schema = activity.SCHEMA
 
+    def __init__(self, lines: CleanLines):
+        super().__init__(lines)
+        self._categories = FirstCategories(lines)
+
+    def catch_up(self) -> None:
+        self._categories.catch_up()
+        super().catch_up()
+
     def changes(self, increment: Increment) -> DataFrame:
-        """The added lines' own entries, less the later first purchase of whatever was already known."""
-        entries = activity.entries(increment.added)
-        for amount, column in activity.FIRST_PURCHASES.items():
-            key = ["customer_id", column]
-            known = activity.first_purchases(increment.earlier_sharing(*key), column).toDF(*key, "known_day")
-            counted_twice = activity.first_purchases(increment.added, column).join(known, key)
-            later_day = F.greatest("day", "known_day")
-            entries = entries.union(activity.as_entries(counted_twice, later_day, **{amount: F.lit(-1)}))
-        return activity.by_day(entries)
+        orders = [activity.first_purchases(rows, "order_id") for rows in (increment.added, increment.same_orders())]
+        return activity.by_day(
+            activity.line_entries(increment.added)
+            .union(activity.revised_entries(*orders, "new_orders"))
+            .union(activity.revised_entries(*self._categories.fresh_and_known(increment), "new_categories"))
+        )
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -50,10 +78,6 @@ class Activity(LineView):
         _, today = self.date_range()
         return features.as_of_from_activity(self.read(), customers, today), today
 
-    def of_customers_in(self, lines: DataFrame) -> DataFrame:
-        """All entries of the customers who have one of the lines."""
-        return self.read().join(lines.select("customer_id").distinct(), "customer_id", "left_semi")
-
 
 class ActivityView(LineView):
     """A view that is computed from the activity, which it brings up to date first."""
@@ -82,8 +106,15 @@ class CustomerRfm(ActivityView):
     )
 
     def changes(self, increment: Increment) -> DataFrame:
-        entries = self.activity.read() if increment.is_first else self.activity.of_customers_in(increment.added)
-        return activity.totals(entries, F.max("day").alias("last_active"))
+        """The stored totals of the customers with new activity, plus the totals of that activity."""
+        new_activity = self.activity.table.read(after=increment.seen)
+        gains = activity.totals(new_activity, F.max("day").alias("last_active")).select(self.schema.names)
+        stored = self.table.current("customer_id", among=new_activity)
+        return gains.union(stored).groupBy("customer_id").agg(
+            F.min("first_purchase").alias("first_purchase"),
+            *[F.max(name).alias(name) for name in ("last_purchase", "last_active")],
+            *[F.sum(name).alias(name) for name in ("frequency", "monetary", "n_returns")],
+        )
 
     def read(self) -> DataFrame:
         """Recency moves for everyone with each new day, so it is worked out here rather than stored."""
@@ -111,7 +142,8 @@ class ChurnScores(ActivityView):
         self._customers, self._model = customers, model
 
     def changes(self, increment: Increment) -> DataFrame:
-        entries = self.activity.of_customers_in(increment.added.filter("first_received_at IS NOT NULL"))
+        delivered_to = increment.added.filter("first_received_at IS NOT NULL").select("customer_id").distinct()
+        entries = self.activity.read().join(delivered_to, "customer_id", "left_semi")
         return self._model.score(features.at_last_activity(entries, self._customers).filter("frequency > 0"))
 
     def read(self) -> DataFrame:

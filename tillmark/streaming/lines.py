@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,25 +69,41 @@ class CleanLines:
 
 @dataclass(frozen=True)
 class Increment:
-    """The ``rows`` lines ``added`` after batch number ``seen``, and the ``earlier`` lines up to it."""
+    """The lines ``added`` after batch number ``seen``, and the ``earlier`` lines up to it."""
 
     seen: int
     added: DataFrame
-    rows: int
     earlier: DataFrame
 
     @property
     def is_first(self) -> bool:
         return self.seen == NO_BATCH
 
-    @cached_property
+    @property
+    def rows(self) -> int:
+        return sum(month.rows for month in self._by_month)
+
+    @property
     def months(self) -> list[str]:
         """The months that the added lines fall into."""
-        return [month for (month,) in self.added.select("order_year_month").distinct().collect()]
+        return [month.order_year_month for month in self._by_month]
 
-    def earlier_sharing(self, *key: str) -> DataFrame:
-        """Some of the earlier lines, among them all that share their key with an added line."""
-        return thinned(self.earlier, self.added, key, self.rows)
+    def same_orders(self) -> DataFrame:
+        """Some of the earlier lines, among them all lines of the added orders.
+
+        Where order ids grow with time, the range of ids lets Parquet skip all but the recent files.
+        """
+        low, high = min(month.low for month in self._by_month), max(month.high for month in self._by_month)
+        return thinned(self.earlier.filter(F.col("order_id").between(low, high)), self.added, ["order_id"], self.rows)
+
+    def same_customers(self) -> DataFrame:
+        """Some of the earlier lines, among them all lines of the customers with added ones."""
+        return thinned(self.earlier, self.added, ["customer_id"], self.rows)
+
+    @cached_property
+    def _by_month(self) -> list[Row]:
+        extent = [F.count("*").alias("rows"), F.min("order_id").alias("low"), F.max("order_id").alias("high")]
+        return self.added.groupBy("order_year_month").agg(*extent).collect()
 
 
 class LineView(ABC):
@@ -110,9 +126,9 @@ class LineView(ABC):
         seen, newest = self.table.last(), source.last()
         if seen == newest:
             return
-        added = source.read(after=seen, through=newest)
-        if rows := added.count():
-            self.table.write(newest, self.changes(Increment(seen, added, rows, source.read(through=seen))))
+        increment = Increment(seen, source.read(after=seen, through=newest), source.read(through=seen))
+        if increment.rows:
+            self.table.write(newest, self.changes(increment))
 
     @abstractmethod
     def changes(self, increment: Increment) -> DataFrame:
