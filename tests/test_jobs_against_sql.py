@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -21,26 +23,40 @@ STATED = [name for name in JOBS if sql_of(name)]
 NEED_A_SNAPSHOT = [name for name in STATED if JOBS[name].__module__.endswith(".panel")] + ["extend_churn_panel"]
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """A job's result on an input folder. Small jobs mostly wait, so the selected ones run side by side."""
+    tests = [test for test in request.session.items if test.module is request.module and hasattr(test, "callspec")]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in reversed(tests))
+
+    @cache
+    def outcomes(data_dir):
+        with ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in selected}
+
+    return lambda name, data_dir: outcomes(data_dir)[name].result()
+
+
 def test_most_jobs_are_stated_in_sql():
-    assert len(STATED) >= 57
+    assert len(STATED) >= 58
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_shop(spark, small_shop, name):
-    assert_same_table(JOBS[name](spark, small_shop), run_sql(small_shop, sql_of(name)))
+def test_on_the_sample_shop(result_of, small_shop, name):
+    assert_same_table(result_of(name, small_shop), run_sql(small_shop, sql_of(name)))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_spread_over_partitions(spark, odd_data, as_on_a_cluster, name):
+def test_on_odd_rows_spread_over_partitions(result_of, odd_data, as_on_a_cluster, name):
     expected = run_sql(odd_data, sql_of(name))
     assert expected.num_rows
-    assert_same_table(JOBS[name](spark, odd_data), expected)
+    assert_same_table(result_of(name, odd_data), expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, no_data, name):
+def test_on_empty_tables(result_of, no_data, name):
     if name in NEED_A_SNAPSHOT:
         with pytest.raises(NotEnoughData, match="snapshot needs 270"):
-            JOBS[name](spark, no_data)
+            result_of(name, no_data)
     else:
-        assert_same_table(JOBS[name](spark, no_data), run_sql(no_data, sql_of(name)))
+        assert_same_table(result_of(name, no_data), run_sql(no_data, sql_of(name)))
