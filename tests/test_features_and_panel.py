@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_table, by_key, day, line, table
 from tillmark.errors import CheckFailed, NotEnoughData
 from tillmark.operators import features, panel, rfm
-from tillmark.operators.cleaning import PriceFences, apply_rules
+from tillmark.operators.cleaning import NO_FENCES, apply_rules
 from tillmark.operators.panel import Snapshots
 from tillmark.operators.splitting import TemporalSplit
 from tillmark.plans.panel import PANEL, build_churn_panel
@@ -17,7 +17,7 @@ from tillmark.sources.inputs import Inputs
 
 
 def shop(spark, lines, names):
-    transactions = apply_rules(table(spark, lines, schemas.RAW_LINES), PriceFences(None, None))
+    transactions = apply_rules(table(spark, lines, schemas.RAW_LINES), NO_FENCES)
     return transactions, table(spark, [(name, "regular", day(-31), "North") for name in names], schemas.CUSTOMERS)
 
 

@@ -1,7 +1,7 @@
 import pytest
 
 from tests.support import line, write_inputs
-from tillmark import cli
+from tillmark import cli, session
 from tillmark.plans import warehouse
 from tillmark.sources.store import Store
 
@@ -50,6 +50,15 @@ def test_a_plain_result_is_stored_under_the_name_of_its_job(spark, odd_data, tmp
     assert any("NEVER_BOUGHT,starter" in part.read_text() for part in tmp_path.glob("*_csv/*.csv"))
 
 
+def test_shuffles_widen_for_a_large_input_unless_the_session_has_chosen(spark):
+    own = spark.newSession()
+    widths = []
+    for input_bytes in (2**20, 2**40, 2**50):
+        session.size_shuffles(own, input_bytes)
+        widths.append(own.conf.get(session.INITIAL_PARTITIONS, None))
+    assert widths == [None, "32768", "32768"]
+
+
 def test_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.parse(["--help"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -27,7 +28,8 @@ from tillmark.plans import (
     streams,
     warehouse,
 )
-from tillmark.session import build_session
+from tillmark.session import build_session, size_shuffles
+from tillmark.sources import filesystem
 from tillmark.sources.csv_files import write_csv
 from tillmark.sources.store import Store
 from tillmark.streaming.arrivals import Landing
@@ -90,7 +92,7 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
         command.add_argument("--input", required=True, help="folder of the raw tables")
         command.add_argument("--output", help="folder for the results; without it nothing is kept")
         command.add_argument("--csv", action="store_true", help="also store the result as <output>/<job>_csv")
-        command.add_argument("--local-cores", type=int, help="run on this machine, not where spark-submit says")
+        command.add_argument("--local-cores", type=int, help="cores to use when not run by spark-submit")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         for option in (parameter for parameter in _parameters(job) if parameter in _OPTIONS):
             command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])
@@ -122,7 +124,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillmark").setLevel(logging.INFO)
-    run(build_session(arguments.local_cores), arguments).show(arguments.show, truncate=40)
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    spark = build_session(arguments.local_cores or (None if is_submitted else os.cpu_count()))
+    size_shuffles(spark, filesystem.size_in_bytes(spark, arguments.input))
+    run(spark, arguments).show(arguments.show, truncate=40)
 
 
 def _parameters(job: Callable) -> list[str]:

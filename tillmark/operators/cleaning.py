@@ -46,6 +46,9 @@ class PriceFences:
         return F.coalesce(~inside, F.lit(False))
 
 
+NO_FENCES = PriceFences(None, None)
+
+
 def clamped(price: Column, lower: Column, upper: Column) -> Column:
     """The nearest price between the bounds. A null bound does not bind, and a null price stays null."""
     return F.when(price.isNotNull(), F.greatest(F.least(price, upper), lower))

@@ -20,6 +20,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Line items take about ten times their Parquet size as rows, so this makes partitions of some 300 MB.
+INPUT_BYTES_PER_PARTITION = 32 * 2**20
+MAX_PARTITIONS = 200_000
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on ``local_cores`` cores of this machine, or on whatever ``spark-submit`` names."""
@@ -27,11 +33,21 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return SparkSession.builder.appName("tillmark").config(map=chosen).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for the input, unless the session says how many.
+
+    Adaptive execution merges partitions that turn out small, but cannot split those of an aggregation.
+    """
+    needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
+    if spark.conf.get(INITIAL_PARTITIONS, None) is None and needed > int(spark.conf.get(SHUFFLE_PARTITIONS)):
+        spark.conf.set(INITIAL_PARTITIONS, needed)
+
+
 def _single_machine(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": f"{cores + 2}g",
-        "spark.sql.shuffle.partitions": str(cores),
+        SHUFFLE_PARTITIONS: str(cores),
         # Opening and listing files is cheap on a local disk, so small files are split and listed in place.
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",

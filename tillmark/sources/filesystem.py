@@ -30,6 +30,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder, 0 if it is absent."""
+    filesystem, location = _resolve(spark, folder)
+    return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
+
+
 class TemporaryFolder:
     """A folder that goes away when it is released, or else when the application ends.
 
