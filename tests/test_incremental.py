@@ -63,7 +63,11 @@ def test_refreshes_share_one_folder_and_can_be_repeated(spark, odd_data, tmp_pat
             assert_same_table(found, run_sql(data_dir, getattr(refresh_sql, name.upper())))
 
 
-@pytest.mark.parametrize("ordered_on", [-10, odd_shop.LAST_DAY + 300], ids=["before the history", "after a long gap"])
+@pytest.mark.parametrize(
+    "ordered_on",
+    [-10, odd_shop.LAST_DAY + 1, odd_shop.LAST_DAY + 300],
+    ids=["before the history", "too soon for a new snapshot", "after a long gap"],
+)
 def test_the_panel_follows_a_moved_end_of_the_history(spark, tmp_path, ordered_on):
     feed = [(*line(999, "C01", ordered_on), moment(900))]
     data_dir = write_inputs(tmp_path, **odd_shop.tables() | {"transaction_feed": feed})
@@ -115,6 +119,15 @@ def test_a_late_purchase_joins_two_spells(spark, tmp_path):
     assert after("third", line(2, "B", 181, quantity=-1)) == [("A", 3, 2, False, False), ("B", 1, 1, False, True)]
 
 
+def test_spells_do_not_depend_on_how_orders_are_torn_apart(spark, odd_data, tmp_path):
+    lines = odd_shop.tables()["transactions_raw"]
+    for part in range(3):
+        write_parquet(tmp_path / "landing" / f"{part}.parquet", lines[part::3], schemas.RAW_LINES)
+    landing = Landing(str(tmp_path / "landing"), files_per_batch=1)
+    spells = streams.stream_activity_spells(spark, odd_data, str(tmp_path), landing)
+    assert_same_table(spells, run_sql(odd_data, streams_sql.STREAM_ACTIVITY_SPELLS))
+
+
 def test_text_files_are_loaded_once_as_they_land(spark, odd_data, tmp_path):
     files = {}
     for name, _, text in odd_shop.tables()["export_lines"]:

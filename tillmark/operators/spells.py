@@ -1,4 +1,9 @@
-"""Spells of activity: runs of a customer's purchases with no gap long enough to count as churn."""
+"""Spells of activity: runs of a customer's purchases with no gap long enough to count as churn.
+
+An order may span dates and even spells. It counts in a spell on each date whose predecessor in that order
+lies before the spell. Orders are therefore reduced to *steps*, counts per pair of dates. Steps add up, and a
+customer's steps are bounded by the calendar however many orders they placed.
+"""
 
 from __future__ import annotations
 
@@ -7,25 +12,27 @@ from pyspark.sql import functions as F
 
 from tillmark.operators.rfm import CHURN_DAYS
 
+_STEP = ("customer_id", "day", "order_seen_on")
+
+
+def order_steps(order_days: DataFrame) -> DataFrame:
+    """Steps from the ``customer_id``, ``order_id`` and ``order_date`` of purchases, each given about once."""
+    seen_on = F.lag("order_date").over(Window.partitionBy("customer_id", "order_id").orderBy("order_date"))
+    return summed_steps(order_days.select("customer_id", "order_date", seen_on, F.lit(1)).toDF(*_STEP, "orders"))
+
 
-def activity_spells(bought: DataFrame) -> DataFrame:
-    """One row per spell, from the ``customer_id``, ``order_id`` and ``order_date`` of purchases.
+def summed_steps(steps: DataFrame) -> DataFrame:
+    """One row per step, without those that cancel out."""
+    return steps.groupBy(*_STEP).agg(F.sum("orders").alias("orders")).filter("orders != 0")
 
-    Repeated rows do not change the result, but ``bought`` should hold few of them rather than one per line.
 
-    An order may span dates and even spells. It counts in a spell on each date whose predecessor in that
-    order lies before the spell. Orders are therefore reduced to counts per pair of dates first, and the
-    window over a customer holds dates only, however many orders they placed.
-    """
-    order_seen_on = F.lag("order_date").over(Window.partitionBy("customer_id", "order_id").orderBy("order_date"))
+def activity_spells(steps: DataFrame) -> DataFrame:
+    """One row per spell, from summed steps."""
     timeline = Window.partitionBy("customer_id").orderBy("day")
     opening_day = F.when(F.datediff("day", "previous_day") <= CHURN_DAYS, None).otherwise(F.col("day"))
     counted_before = F.col("order_seen_on") >= F.col("spell_start")
     return (
-        bought.select("customer_id", F.col("order_date").alias("day"), order_seen_on.alias("order_seen_on"))
-        .groupBy("customer_id", "day", "order_seen_on")
-        .agg(F.count("*").alias("orders"))
-        .withColumn("previous_day", F.lag("day").over(timeline))
+        steps.withColumn("previous_day", F.lag("day").over(timeline))
         .withColumns({"spell_start": F.max(opening_day).over(timeline), "first_day": F.min("day").over(timeline)})
         .groupBy("customer_id", "spell_start")
         .agg(

@@ -164,20 +164,24 @@ class ChurnPanel(ActivityView):
     def changes(self, increment: Increment) -> DataFrame:
         if increment.is_first:
             rows = self._rows(self._snapshots()).withColumn("previous_future_churn", F.col("future_churn"))
-        else:
-            first_added, _ = self.activity.date_range(after=increment.seen)
-            _, old_end = self.activity.date_range(through=increment.seen)
-            first_change = min(first_added, old_end + timedelta(1))
-            reached = self._snapshots().since(first_change - timedelta(PREDICTION_DAYS))
+        elif (reached := self._reached_by(increment)).count:
             replaced = self.table.current_partitions().filter(F.col("t0") >= reached.first)
             labels = replaced.selectExpr("t0", "customer_id", "future_churn AS previous_future_churn")
             rows = self._rows(reached).join(labels, ["t0", "customer_id"], "left")
+        else:
+            rows = literal_table(self.lines.store.spark, [], self.schema)
         return rows.hint("rebalance", "t0")
 
     def read(self) -> DataFrame:
         # A line older than the whole history shifts every snapshot date, and retires the old dates.
         return self.table.current_partitions().filter(F.col("t0").isin(self._snapshots().dates()))
 
+    def _reached_by(self, increment: Increment) -> Snapshots:
+        """The snapshots whose label window ends on or after an added line, or after the old end of the history."""
+        first_added, _ = self.activity.date_range(after=increment.seen)
+        _, old_end = self.activity.date_range(through=increment.seen)
+        return self._snapshots().since(min(first_added, old_end + timedelta(1)) - timedelta(PREDICTION_DAYS))
+
     def _snapshots(self) -> Snapshots:
         return Snapshots.spanning(*self.activity.date_range())
 

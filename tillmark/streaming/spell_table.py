@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tillmark.operators.cleaning import latest_date, purchases
 from tillmark.operators.joins import thinned
 from tillmark.operators.rfm import CHURN_DAYS
-from tillmark.operators.spells import activity_spells
+from tillmark.operators.spells import activity_spells, order_steps, summed_steps
 from tillmark.sources.batches import BatchTable
 from tillmark.sources.schemas import BIGINT, BOOLEAN, DATE, STRING, columns
 from tillmark.sources.store import Store
 
 _VISITS = columns(customer_id=STRING, order_id=BIGINT, order_date=DATE, is_return=BOOLEAN)
+_STEPS = columns(customer_id=STRING, day=DATE, order_seen_on=DATE, orders=BIGINT)
 _SPELLS = columns(
     customer_id=STRING, spell_start=DATE, spell_end=DATE, purchase_days=BIGINT, orders=BIGINT, is_comeback=BOOLEAN
 )
@@ -24,16 +25,27 @@ class SpellTable:
 
     def __init__(self, store: Store):
         self._visits = BatchTable(store, "order_days", _VISITS)
+        self._steps = BatchTable(store, "order_steps", _STEPS)
         self._spells = BatchTable(store, "spells", _SPELLS)
 
     def absorb(self, raw: DataFrame, batch: int) -> None:
         """Take in one numbered batch; doing so again changes nothing."""
         visits = raw.withColumn("is_return", F.col("quantity") < 0).select(_VISITS.names).distinct()
         added = self._visits.write(batch, visits)
-        earlier = thinned(self._visits.read(through=batch - 1), added, ["customer_id"], added.count())
-        self._spells.write(batch, activity_spells(purchases(added.union(earlier))))
+        changes = self._steps.write(batch, self._changed_steps(added, self._visits.read(through=batch - 1)))
+        touched = changes.select("customer_id").distinct()
+        steps = self._steps.read(through=batch).join(touched, "customer_id", "left_semi")
+        self._spells.write(batch, activity_spells(summed_steps(steps)))
 
     def read(self) -> DataFrame:
         """Whether a spell has lapsed depends on the latest date seen, so it is worked out here."""
         quiet_days = F.datediff(latest_date(self._visits.read()), "spell_end")
         return self._spells.current("customer_id").withColumn("has_lapsed", quiet_days > CHURN_DAYS)
+
+    @staticmethod
+    def _changed_steps(added: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The steps of the added orders as they are now, less the steps that those orders had before."""
+        rows, low, high = added.agg(F.count("*"), F.min("order_id"), F.max("order_id")).first()
+        before = purchases(thinned(earlier.filter(F.col("order_id").between(low, high)), added, ["order_id"], rows))
+        undone = order_steps(before).withColumn("orders", -F.col("orders"))
+        return summed_steps(order_steps(before.union(purchases(added))).union(undone))
