@@ -147,6 +147,25 @@ def test_text_files_are_loaded_once_as_they_land(spark, odd_data, tmp_path):
     assert_same_table(loader.quarantine.read(), run_sql(odd_data, ingest_sql.REJECTED_CSV_LINES))
 
 
+def test_a_polling_stream_takes_files_that_land_while_it_runs(spark, tmp_path):
+    seen = []
+
+    def land(order):
+        write_parquet(tmp_path / "landing" / f"{order}.parquet", [line(order)], schemas.RAW_LINES)
+
+    def sink(batch, number):
+        seen.extend((number, row.order_id) for row in batch.collect())
+        if number:
+            raise RuntimeError("stopped by the test")
+        land(2)
+
+    land(1)
+    landing = Landing(str(tmp_path / "landing"), poll_interval="100 milliseconds")
+    with pytest.raises(Exception, match="stopped by the test"):
+        landing.stream_parquet(schemas.RAW_LINES, Store(spark, str(tmp_path)), sink)
+    assert seen == [(0, 1), (1, 2)] and not spark.streams.active
+
+
 def test_streamed_scores_are_those_of_the_model_fitted_on_the_history(spark, odd_data):
     found = streams.stream_churn_scores(spark, odd_data).toArrow().sort_by("customer_id")
     features = run_sql(odd_data, streams_sql.FEATURES_AT_LAST_DELIVERY).sort_by("customer_id")
