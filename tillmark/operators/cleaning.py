@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.dates import month_label
 from tillmark.functions.numbers import double_literal, ratio_or_zero, settled, sum_or_zero
 from tillmark.functions.text import tidy_label
-from tillmark.operators.quantiles import column_quantiles
+from tillmark.operators.quantiles import column_quantiles, series_quantiles
 from tillmark.sources import schemas
 from tillmark.sources.scratch import materialize
 
@@ -65,7 +65,8 @@ def filled_region() -> Column:
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """One row per set of equal raw lines, with their number as ``copies``."""
-    return raw.groupBy(LINE_COLUMNS).agg(F.count("*").alias("copies"))
+    lines = schemas.conform(raw, schemas.RAW_LINES, "raw line items")
+    return lines.groupBy(LINE_COLUMNS).agg(F.count("*").alias("copies"))
 
 
 def apply_rules(lines: DataFrame, fences: PriceFences) -> DataFrame:
@@ -110,6 +111,47 @@ def clean(raw: DataFrame) -> DataFrame:
     return Cleaning.of(raw).transactions()
 
 
+@dataclass(frozen=True)
+class PriceCensus:
+    """The distinct lines counted by price: enough for the fences and the audit, without storing the lines."""
+
+    counts: DataFrame
+    fences: PriceFences
+
+    @classmethod
+    def of(cls, raw: DataFrame) -> PriceCensus:
+        counts = materialize(_count_by_price(distinct_lines(raw)))
+        weighted = counts.selectExpr("0 AS series", "unit_price AS value", "lines AS weight")
+        (quartiles,) = series_quantiles(weighted, 1, QUARTILES)
+        return cls(counts, PriceFences(*quartiles.values))
+
+    def audit_report(self) -> DataFrame:
+        """One row of counters for everything that a cleaning changes."""
+        rows_in, rows_out = sum_or_zero("copies"), sum_or_zero("lines")
+        return self.counts.agg(
+            rows_in.alias("rows_in"),
+            rows_out.alias("rows_out"),
+            (rows_in - rows_out).alias("duplicates_removed"),
+            sum_or_zero("returns").alias("negative_quantity_rows_fixed"),
+            sum_or_zero("without_region").alias("region_nulls_filled"),
+            _lines_where(self.fences.exclude(raw_price())).alias("outliers_capped"),
+            ratio_or_zero(100 * (rows_in - rows_out), rows_in).alias("pct_removed"),
+        )
+
+    def fence_report(self) -> DataFrame:
+        """The quartiles and fences, with the number of prices beyond each fence."""
+        lower, upper = double_literal(self.fences.lower), double_literal(self.fences.upper)
+        return self.counts.agg(
+            _lines_where(raw_price().isNotNull()).alias("prices"),
+            double_literal(self.fences.q1).alias("q1"),
+            double_literal(self.fences.q3).alias("q3"),
+            lower.alias("lower_fence"),
+            upper.alias("upper_fence"),
+            _lines_where(raw_price() < lower).alias("prices_below"),
+            _lines_where(raw_price() > upper).alias("prices_above"),
+        )
+
+
 @dataclass(frozen=True)
 class Cleaning:
     """One cleaning of a raw table. Its results share one pass over the input and one shuffle of it."""
@@ -119,7 +161,7 @@ class Cleaning:
 
     @classmethod
     def of(cls, raw: DataFrame) -> Cleaning:
-        lines = materialize(distinct_lines(schemas.conform(raw, schemas.RAW_LINES, "raw line items")))
+        lines = materialize(distinct_lines(raw))
         (quartiles,) = column_quantiles(lines, [F.col("unit_price")], QUARTILES)
         return cls(lines, PriceFences(*quartiles.values))
 
@@ -129,16 +171,7 @@ class Cleaning:
 
     def audit_report(self) -> DataFrame:
         """One row of counters for everything that the cleaning changed."""
-        rows_in, rows_out = sum_or_zero("copies"), F.count("*")
-        return self.lines.agg(
-            rows_in.alias("rows_in"),
-            rows_out.alias("rows_out"),
-            (rows_in - rows_out).alias("duplicates_removed"),
-            F.count_if(F.col("quantity") < 0).alias("negative_quantity_rows_fixed"),
-            F.count_if(F.isnull("region")).alias("region_nulls_filled"),
-            F.count_if(self.fences.exclude(raw_price())).alias("outliers_capped"),
-            ratio_or_zero(100 * (rows_in - rows_out), rows_in).alias("pct_removed"),
-        )
+        return PriceCensus(_count_by_price(self.lines), self.fences).audit_report()
 
     def change_log(self) -> DataFrame:
         """The distinct raw lines that the cleaning touched, with what it did to each."""
@@ -154,19 +187,6 @@ class Cleaning:
             self.fences.clamp(raw_price()).alias("clean_unit_price"),
         ).filter("copies_removed > 0 OR is_return OR region_filled OR price_capped OR category_changed")
 
-    def fence_report(self) -> DataFrame:
-        """The quartiles and fences, with the number of prices beyond each fence."""
-        lower, upper = double_literal(self.fences.lower), double_literal(self.fences.upper)
-        return self.lines.agg(
-            F.count(raw_price()).alias("prices"),
-            double_literal(self.fences.q1).alias("q1"),
-            double_literal(self.fences.q3).alias("q3"),
-            lower.alias("lower_fence"),
-            upper.alias("upper_fence"),
-            F.count_if(raw_price() < lower).alias("prices_below"),
-            F.count_if(raw_price() > upper).alias("prices_above"),
-        )
-
     def capped_by_product(self, products: DataFrame) -> DataFrame:
         """The purchase revenue that capping removes from each product, beside the product's list price."""
         capped = self.fences.exclude(raw_price())
@@ -183,3 +203,16 @@ class Cleaning:
             .join(products.select("product_id", F.col("unit_price").alias("list_price")), "product_id", "left")
             .withColumn("list_price_above_fence", F.col("list_price") > double_literal(self.fences.upper))
         )
+
+
+def _count_by_price(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("unit_price").agg(
+        F.count("*").alias("lines"),
+        F.sum("copies").alias("copies"),
+        F.count_if(F.col("quantity") < 0).alias("returns"),
+        F.count_if(F.isnull("region")).alias("without_region"),
+    )
+
+
+def _lines_where(price_test: Column) -> Column:
+    return sum_or_zero(F.when(price_test, F.col("lines")))

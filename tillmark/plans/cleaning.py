@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.errors import check_count
 from tillmark.operators import sketches, validation
-from tillmark.operators.cleaning import Cleaning
+from tillmark.operators.cleaning import Cleaning, PriceCensus
 from tillmark.sources.inputs import Inputs
 from tillmark.sources.scratch import scratch_scope
 from tillmark.sources.store import Store
@@ -26,7 +26,7 @@ def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def cleaning_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count everything that the cleaning changes, in one row."""
-    return _cleaning(spark, data_dir).audit_report()
+    return PriceCensus.of(Inputs(spark, data_dir).transactions()).audit_report()
 
 
 def cleaning_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def cleaning_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact price quartiles, and the fences beyond which a price counts as a typing error."""
-    return _cleaning(spark, data_dir).fence_report()
+    return PriceCensus.of(Inputs(spark, data_dir).transactions()).fence_report()
 
 
 def approx_price_fences(spark: SparkSession, data_dir: str) -> DataFrame:

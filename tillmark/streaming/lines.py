@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmark.functions.dates import month_label
-from tillmark.operators.cleaning import LINE_COLUMNS, Cleaning, PriceFences, apply_rules
+from tillmark.operators.cleaning import LINE_COLUMNS, Cleaning, PriceCensus, PriceFences, apply_rules
 from tillmark.operators.joins import thinned
 from tillmark.sources import schemas
 from tillmark.sources.batches import NO_BATCH, BatchTable
@@ -39,7 +39,7 @@ class CleanLines:
         if self.store.has("price_fences") and (self.table.is_started() or not keep_history):
             return
         with scratch_scope():
-            cleaning = Cleaning.of(history)
+            cleaning = Cleaning.of(history) if keep_history else PriceCensus.of(history)
             self.store.write_document("price_fences", asdict(cleaning.fences), _FENCES)
             if keep_history:
                 self._append(cleaning.lines.withColumn("first_received_at", F.lit(None).cast(schemas.TIMESTAMP)))
