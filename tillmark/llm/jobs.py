@@ -2,17 +2,36 @@
 
 from __future__ import annotations
 
+import os
 import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.llm import chat_snapshots, inner_product_search, one_bit_search, secret_scan, surrogates
+from tillmark.llm import (
+    chat_snapshots,
+    inner_product_search,
+    language_id,
+    mixing,
+    near_duplicates,
+    one_bit_search,
+    packing,
+    secret_scan,
+    surrogates,
+    toxicity,
+)
 
 NEIGHBOURS = 10
 QUERY_EVERY = 100
 QUANTISATION_SCALE = 1024
 
+FOLDS, HELD_OUT_FOLD = 4, 2
+TOXIC_FROM = 0.3
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1024
+END_ID = 2
+
 SURROGATE_KEY_SETTING = "spark.tillmark.surrogates.secret"
 TRIAL_KEY = "for trial runs only"
 
@@ -34,6 +53,54 @@ def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     return inner_product_search.top_scores(inner_product_search.build_index(vectors), _queries(vectors), NEIGHBOURS)
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's nearest language, learned without the held-out quarter, and whether it is too far to trust."""
+    documents = read_table(spark, folder, "documents")
+    model = language_id.fit(documents.filter(~_is_held_out()))
+    return documents.select("doc_id", model.identify(F.col("text")).alias("found")).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        F.col("found.nearest").alias("lang_pred"),
+        F.col("found.cosine").alias("score"),
+        (F.col("found.language") != F.col("found.nearest")).alias("rejected"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, learned without the held-out quarter, and the verdict drawn from it."""
+    documents = read_table(spark, folder, "documents")
+    score = toxicity_score(documents, read_table(spark, folder, "labels"))
+    scored = documents.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def toxicity_score(documents: DataFrame, labels: DataFrame) -> Column:
+    """The score of the column ``text``, by a model of the labels that are not held out."""
+    return toxicity.fit(documents, labels.filter(~_is_held_out())).score(F.col("text"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, named by its smallest id, and the size of that class."""
+    return near_duplicates.classes(read_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The draws of a mix as large as the corpus, with sources evened out and none read more than four times."""
+    return mixing.mix(read_table(spark, folder, "documents")).drop("key")
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with a checksum of its token ids."""
+    return packing_layout(read_table(spark, folder, "documents"), tokenizer_dir)
+
+
+def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The tokenizer is looked for in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = packing.cut_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_ID)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents with look-alikes in place of personal data, and how many each got."""
     return pseudonymise(read_table(spark, folder, "documents"))
@@ -76,3 +143,7 @@ def maximal_conversations(spark: SparkSession, folder: str) -> DataFrame:
 
 def _queries(vectors: DataFrame) -> DataFrame:
     return vectors.filter(F.col("vec_id") % QUERY_EVERY == 0)
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
