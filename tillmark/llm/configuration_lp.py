@@ -19,16 +19,14 @@ import numpy as np
 
 Configuration = tuple[int, ...]
 
-PRICINGS = 25
-# Each pricing offers a filling per entry; the higher it is, the closer that filling stays to the best one.
-GREED = np.array([1e6, 3000, 600])
+PRICINGS = 40
 UPDATES_PER_PRICING = 60
 # A configuration worth 1% more than a sequence grows by a factor of e. Prices keep this share of each surcharge.
 USE_RATE, PRICE_RATE = 100.0, 0.3
 # A new configuration starts with this share of the use that the demand would allow it.
 ENTRY_SHARE = 0.01
-GOOD_ENOUGH = 1e-4
-ROUNDINGS = 5
+GOOD_ENOUGH = 2e-5
+ROUNDINGS = 3
 
 
 @dataclass(frozen=True)
@@ -42,61 +40,51 @@ class Plan:
 def plan_sequences(histogram: np.ndarray) -> Plan:
     """Cover exactly ``histogram[n]`` pieces of each length n, in sequences of ``len(histogram) - 1`` tokens.
 
-    Uses are rounded to whole sequences, and the program is solved again for the pieces left over. The last few,
-    for which no configuration is used even half a time, are placed by best fit.
+    Uses are rounded to whole sequences, and the program is solved again for the pieces left over. After each
+    rounding, best fit completes the packing. The shortest one is kept, so the plan is never worse than the
+    best-fit packing that the program starts from.
     """
     left = histogram.astype(np.int64)
-    sequences: Counter[Configuration] = Counter()
-    bounds = []
-    while left.any() and len(bounds) < ROUNDINGS:
-        uses, bound = solve(left)
-        bounds.append(math.ceil(bound - 1e-6))
-        rounded = _rounded(uses, left)
-        if not rounded:
+    rounded: Counter[Configuration] = Counter()
+    best, lower_bound = completed_by_best_fit(rounded, left), 0
+    for _ in range(ROUNDINGS):
+        if not left.any() or best.total() == lower_bound:
             break
-        sequences += rounded
-    _best_fit(sequences, left)
-    return Plan(dict(sorted((+sequences).items(), reverse=True)), bounds[0] if bounds else 0)
+        uses, bound = solve(left)
+        lower_bound = max(lower_bound, math.ceil(bound * (1 - 1e-12)))
+        rounded += _rounded(uses, left)
+        best = min(completed_by_best_fit(rounded, left), best, key=Counter.total)
+    return Plan(dict(sorted(best.items(), reverse=True)), lower_bound)
 
 
 def solve(demand: np.ndarray) -> tuple[dict[Configuration, float], float]:
     """Fractional uses that cover the demand, and the lower bound on their sum that the prices prove."""
     capacity, lengths = len(demand) - 1, np.flatnonzero(demand).tolist()
     prices = np.where(demand > 0, np.arange(capacity + 1) / capacity, 0)
-    # Sequences of a single length can cover any demand, and stay at hand so that no price runs away.
-    uniform = [(length,) * (capacity // length) for length in lengths]
-    uses = {configuration: demand[configuration[0]] / len(configuration) for configuration in uniform}
-    bound, random = 0.0, np.random.default_rng(0)
+    # These can cover the demand by themselves, and stay on offer so that no price runs away.
+    feasible = completed_by_best_fit(Counter(), demand)
+    uses, bound = dict(feasible), 0.0
     for _ in range(PRICINGS):
-        worth, fillings = knapsack(prices, demand, random)
+        worth, fillings = knapsack(prices)
         bound = max(bound, float(demand @ prices / worth[capacity]))
         if abs(sum(uses.values()) - bound) <= GOOD_ENOUGH * bound:
             break
-        offers = [tuple(sorted((n, *filling), reverse=True)) for n in lengths for filling in fillings[capacity - n]]
-        for configuration in offers + uniform:
+        offers = [tuple(sorted((length, *fillings[capacity - length]), reverse=True)) for length in lengths]
+        for configuration in (*offers, *feasible):
             possible = min(demand[length] / configuration.count(length) for length in set(configuration))
             uses[configuration] = max(uses.get(configuration, 0), ENTRY_SHARE * possible)
         uses, prices = _update_weights(uses, prices, demand)
     return uses, bound
 
 
-def knapsack(
-    prices: np.ndarray, demand: np.ndarray, random: np.random.Generator
-) -> tuple[np.ndarray, list[list[Configuration]]]:
-    """For every room up to the capacity: the highest total price of pieces that fit, and some fillings close to it.
-
-    The very best fillings would all lean on the same few lengths and run out of them. So among nearly equal
-    choices, each step draws a length at random, by its demand.
-    """
-    lengths = np.flatnonzero(demand)
-    worth, fillings = np.zeros(len(prices)), [[()] * len(GREED) for _ in prices]
-    for room in range(lengths[0], len(prices)):
-        fitting = lengths[: np.searchsorted(lengths, room, side="right")]
-        options = prices[fitting] + worth[room - fitting]
-        worth[room] = options.max()
-        luck = np.log(demand[fitting] / random.standard_exponential(len(fitting)))
-        drawn = fitting[(GREED[:, None] * options + luck).argmax(axis=1)].tolist()
-        fillings[room] = [(*fillings[room - length][turn], length) for turn, length in enumerate(drawn)]
+def knapsack(prices: np.ndarray) -> tuple[np.ndarray, list[Configuration]]:
+    """For every room up to the capacity: the highest total price of pieces that fit, and those pieces."""
+    worth, fillings = np.zeros(len(prices)), [()]
+    for room in range(1, len(prices)):
+        options = worth[:room] + prices[room:0:-1]
+        rest = int(options.argmax())
+        worth[room] = options[rest]
+        fillings.append((*fillings[rest], room - rest) if prices[room - rest] > 0 else fillings[rest])
     return worth, fillings
 
 
@@ -129,9 +117,9 @@ def _rounded(uses: dict[Configuration, float], left: np.ndarray) -> Counter[Conf
     return +taken
 
 
-def _best_fit(sequences: Counter[Configuration], left: np.ndarray) -> None:
+def completed_by_best_fit(begun: Counter[Configuration], left: np.ndarray) -> Counter[Configuration]:
     """Put each piece, longest first, into the fullest sequence with room for it. Equal sequences move together."""
-    capacity = len(left) - 1
+    capacity, sequences = len(left) - 1, begun.copy()
     by_room: list[list[Configuration]] = [[] for _ in range(capacity + 1)]
     sequences[()] = int(left.sum())
     for configuration in sequences:
@@ -151,3 +139,4 @@ def _best_fit(sequences: Counter[Configuration], left: np.ndarray) -> None:
                 by_room[room].pop()
             waiting -= moved * each
     del sequences[()]
+    return +sequences
