@@ -15,6 +15,8 @@ SENTENCE_WORDS = 16
 WORD_CHARACTERS = 48
 # So many single characters in a row are read as one spaced-out word.
 SPACED_LETTERS = 4
+# Digits that are written for the letters they resemble.
+LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,8 @@ def split_sentences(texts: pa.Array) -> Sentences:
     if pc.any(pc.greater(pc.utf8_length(tokens.dictionary), WORD_CHARACTERS)).as_py():
         return split_sentences(_with_long_words_cut(split))
     plain = pc.replace_substring_regex(pc.utf8_lower(tokens.dictionary), r"[^\pL\pM\pN]+", "")
+    for digit, letter in LOOK_ALIKES.items():
+        plain = pc.replace_substring(plain, digit, letter)
     indices = tokens.indices.to_numpy().copy()
     owners = pc.list_parent_indices(split).to_numpy()
     begins = arrays.run_starts(owners)

@@ -2,7 +2,7 @@
 
 Labels are given to whole texts, which may be single sentences. Every sentence of a clean text is clean. Of a toxic
 text, only the sentences with its most telling words count as toxic, since the rest is usually harmless. A text is
-scored by its suspect sentences alone, so harmless ones cannot outweigh an insult.
+scored by its worst sentences, so a long one neither hides an insult nor gathers suspicion from faint likenesses.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ WITNESSES, WITNESS_SHARE = 3, 1 / 3
 SVM_COST = 1.0
 MINING_PASSES = 2
 MISSPELLINGS_PER_WORD = 8
-# A sentence adds to its text's suspicion from this margin on.
-SUSPECT_FROM = -0.5
+# A text's suspicion is by how much the margins of its few worst sentences exceed this one.
+SUSPECT_FROM, WORST_SENTENCES = -0.5, 3
 
 
 @dataclass(frozen=True)
@@ -172,7 +172,7 @@ def _train_machine(sentences: DataFrame, size: int, landmarks: int) -> KernelMac
 
 
 def _misspelt(sentences: list[list[str]], telling: list[str]) -> list[list[str]]:
-    """A few toxic sentences per telling word once more, with a character slipped into that word."""
+    """A few toxic sentences per telling word once more, with a character of that word added, dropped or masked."""
     random = np.random.default_rng(0)
     wanted, variants = dict.fromkeys(telling, MISSPELLINGS_PER_WORD), []
     for sentence in sentences:
@@ -180,7 +180,8 @@ def _misspelt(sentences: list[list[str]], telling: list[str]) -> list[list[str]]
         if len(places) == 1 and wanted[word := sentence[places[0]]] > 0 and len(word) > 1:
             wanted[word] -= 1
             cut = int(random.integers(1, len(word)))
-            disguised = word[:cut] + random.choice([word[cut], "0"]) + word[cut:]
+            middle = [word[cut] * 2, f"x{word[cut]}", "", "x"][wanted[word] % 4]
+            disguised = word[:cut] + middle + word[cut + 1 :]
             variants.append([disguised if each == word else each for each in sentence])
     return variants
 
@@ -205,7 +206,7 @@ def _evidence(machine: KernelMachine, text: Column) -> Column:
         found = split_sentences(texts)
         terms = machine.word_terms(kernel, found.vocabulary)[found.words]
         margins = np.add.reduceat(terms, found.bounds[:-1]) + machine.bias
-        suspicion = np.bincount(found.owners, np.maximum(margins - SUSPECT_FROM, 0), len(texts))
+        suspicion = _sum_of_worst(margins - SUSPECT_FROM, found.owners, len(texts))
         length = np.bincount(found.owners, minlength=len(texts)) + 4
         return np.stack([np.ones(len(texts)), np.sqrt(suspicion / length), np.log1p(suspicion), np.log(length)], axis=1)
 
@@ -219,6 +220,13 @@ def _evidence(machine: KernelMachine, text: Column) -> Column:
     return evidence(text_or_empty(text))
 
 
+def _sum_of_worst(excess: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
+    """Each text's sum of its largest positive values. Equal ones, as from a repeated sentence, count once."""
+    owners, negated = np.unique(np.stack([owners, -excess.round(9)])[:, excess > 0], axis=1)
+    is_worst = np.arange(len(owners)) - np.searchsorted(owners, owners) < WORST_SENTENCES
+    return np.bincount(owners[is_worst].astype(np.int64), -negated[is_worst], texts)
+
+
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray, base_rate: float) -> np.ndarray:
     """Logistic regression, with the sampled classes weighed back to their shares among all labels."""
     counts = np.array([1 - base_rate, base_rate])[toxic] / np.bincount(toxic)[toxic] * len(toxic)
