@@ -1,7 +1,7 @@
-"""Ensembles here have few trees, which tests the same code in seconds."""
+"""Most ensembles here have few trees, which tests the same code in seconds."""
 
 import json
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import timedelta
 
 import pytest
@@ -12,7 +12,7 @@ from tests.support import assert_same_table, by_key, pairwise_auc, run_sql
 from tillmark.errors import MissingOutput, NotEnoughData
 from tillmark.models import selection
 from tillmark.models.churn import ChurnModel
-from tillmark.models.classifiers import GradientBoosting, LogisticRegression, RandomForest
+from tillmark.models.classifiers import GradientBoosting, LogisticRegression, RandomForest, TrainingSet
 from tillmark.operators.splitting import TemporalSplit
 from tillmark.plans import churn, customers_sql
 from tillmark.plans.upstream import churn_panel
@@ -22,7 +22,8 @@ FOREST, BOOSTING = RandomForest(20, 5), GradientBoosting(10, 0.2, 3)
 GRID = (
     LogisticRegression(1e-5),
     LogisticRegression(0.1),
-    RandomForest(10, 5),
+    RandomForest(50, 2),
+    RandomForest(100, 2),
     RandomForest(2, None),
     FOREST,
     GradientBoosting(4, 0.2, 3),
@@ -55,6 +56,39 @@ def test_the_default_grid_varies_its_last_parameter_fastest():
     assert selection.GRID[11:13] == (GradientBoosting(150, 0.05, 3), GradientBoosting(150, 0.1, 2))
 
 
+def test_every_family_of_the_real_grid_ranks_churners(spark, medium_shop):
+    trials = churn.churn_grid_search(spark, medium_shop).collect()
+    best = [trial.val_roc_auc for trial in trials if trial.is_best]
+    assert len(trials) == 18 and len(best) == 3 and min(best) >= 0.68
+
+
+@pytest.mark.parametrize("job", [churn.churn_random_forest, churn.churn_gradient_boosting])
+def test_full_size_ensembles_rank_held_out_churners(spark, medium_shop, job):
+    rows = job(spark, medium_shop).toPandas()
+    assert len(rows) >= 2000 and pairwise_auc(rows.probability, rows.future_churn) >= 0.68
+
+
+def test_a_forest_is_the_same_model_for_any_number_of_rows(panel, split):
+    training = TrainingSet.of(panel, split.val)
+    small, large = (RandomForest(100, 2).fit(replace(training, rows=rows)) for rows in (10**4, 10**8))
+    settings = [[{p.name: v for p, v in grove.extractParamMap().items()} for grove in forest] for forest in (small, large)]
+    assert settings[0] == settings[1]
+    assert [(grove["numTrees"], grove["minInstancesPerNode"]) for grove in settings[1]] == [(50, 1)] * 2
+
+
+def test_a_bound_on_fitting_rows_still_scores_every_row(panel, split):
+    (trial,) = selection.grid_search(panel, [churn.LOGISTIC_REGRESSION], max_fitting_rows=1000).collect()
+    assert 900 < trial.train_rows < 1100 < split.train.rows and trial.val_rows == split.val.rows
+
+
+def test_a_panel_with_very_many_regions_fits_and_scores(panel, split):
+    region = (F.xxhash64("t0", "customer_id", "copy") % 10_000).cast("string")
+    wide = panel.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(12)))).withColumn("region", region)
+    model = churn.fit_before_test(wide, churn.LOGISTIC_REGRESSION)
+    scored = model.score(split.test.of(wide).filter("copy = 1")).toPandas()
+    assert len(model.encoding.labels["region"]) > 19_500 and pairwise_auc(scored.probability, scored.future_churn) > 0.68
+
+
 def test_logistic_regression_reaches_the_exact_minimum(spark, medium_shop, panel, split):
     found = in_order(churn.churn_logistic_regression(spark, medium_shop))
     exact = exact_logistic_probabilities(in_order(split.before_test.of(panel)), in_order(split.test.of(panel)))
@@ -135,9 +169,10 @@ def test_rolling_origins_without_both_classes_have_no_score(panel):
     assert folds.select("roc_auc", "mean_roc_auc").collect() == [(None, None)] * 5
 
 
-def test_importances_name_the_feature_that_decides(spark, odd_data, panel):
+@pytest.mark.parametrize("setting", [FOREST, BOOSTING], ids=lambda setting: setting.family)
+def test_importances_name_the_feature_that_decides(spark, odd_data, panel, setting):
     by_tier = panel.withColumn("future_churn", F.isnull("value_tier").cast("int"))
-    importances = dict(churn.fit_before_test(by_tier, FOREST).importances())
+    importances = dict(churn.fit_before_test(by_tier, setting).importances())
     assert max(importances, key=importances.get) == "value_tier_null"
     assert sum(importances.values()) == pytest.approx(1) and "recency_days" not in importances
     top = churn.churn_feature_importance(spark, odd_data, churn.LOGISTIC_REGRESSION).toPandas()

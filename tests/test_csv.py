@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from tests.support import assert_same_table, line, table
+from tillmark.errors import SchemaMismatch
 from tillmark.operators import exports
 from tillmark.plans import ingest
 from tillmark.sources import csv_files, schemas
@@ -76,10 +77,23 @@ def test_raw_tables_may_be_csv_files(spark, tmp_path):
     assert [tuple(row) for row in Inputs(spark, str(tmp_path)).transactions().collect()] == [line(region=None)]
 
 
-def test_a_csv_table_with_other_columns_is_refused(spark, tmp_path):
-    (tmp_path / "products.csv").write_text("category,product_id,unit_price\nBooks,P1,1.0\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        Inputs(spark, str(tmp_path)).products().collect()
+def test_csv_columns_are_matched_by_each_files_own_header(spark, tmp_path):
+    (tmp_path / "products.csv").mkdir()
+    files = {
+        "reordered [1].csv": "\ufeffunit_price,category,product_id\r\n1.5,Books,P1\r\n",
+        "extra.csv": 'note,product_id,Category,category,unit_price\nx,P2,y,"two\r\nlines, ""quoted""",\nx,P3,y,"",3\n',
+        "only_header.csv": "product_id,category,unit_price\n",
+    }
+    for name, text in files.items():
+        (tmp_path / "products.csv" / name).write_bytes(text.encode())
+    found = Inputs(spark, str(tmp_path), multi_line=True).products()
+    assert sorted(found.collect()) == [("P1", "Books", 1.5), ("P2", 'two\r\nlines, "quoted"', None), ("P3", "", 3.0)]
+
+
+def test_a_csv_file_that_lacks_a_column_fails_by_its_name(spark, tmp_path):
+    (tmp_path / "products.csv").write_text("category,product_id,price\nBooks,P1,1.0\n")
+    with pytest.raises(SchemaMismatch, match="column unit_price is missing"):
+        Inputs(spark, str(tmp_path)).products()
 
 
 def test_cleaning_from_file_to_file_stores_its_quarantine_and_audit(spark, odd_data, tmp_path):

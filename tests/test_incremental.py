@@ -1,5 +1,6 @@
 """Refreshes and streams end where a computation from scratch does, however they are cut, repeated or stopped."""
 
+import os
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,11 +12,14 @@ from tests.brute_force import exact_logistic_probabilities
 from tests.support import assert_same_table, file_times, line, moment, run_sql, write_inputs, write_parquet
 from tillmark.models.segmentation import CLUSTER_FEATURES, SegmentModel
 from tillmark.operators import joins
+from tillmark.operators.cleaning import NO_FENCES
 from tillmark.plans import customers_sql, ingest_sql, panel_sql, refresh, refresh_sql, streams, streams_sql
-from tillmark.sources import schemas
+from tillmark.sources import batches, schemas
 from tillmark.sources.store import Store
 from tillmark.streaming.arrivals import Landing
 from tillmark.streaming.csv_loader import CsvLoader
+from tillmark.streaming.lines import CleanLines
+from tillmark.streaming.revenue_views import LateLines
 
 
 @contextmanager
@@ -46,10 +50,10 @@ def nearest(points, centres):
 def test_a_merge_survives_a_stop_and_other_cuts(spark, odd_data, tmp_path):
     with stopping_within("transactions/batch=2"):
         refresh.merge_feed_into_clean(spark, odd_data, str(tmp_path), batches=4)
-    history = file_times(tmp_path / "live" / "transactions" / "batch=0")
+    history = file_times(tmp_path / "transactions")
     merged = refresh.merge_feed_into_clean(spark, odd_data, str(tmp_path), batches=3)
     assert_same_table(merged, run_sql(odd_data, refresh_sql.MERGE_FEED_INTO_CLEAN))
-    assert file_times(tmp_path / "live" / "transactions" / "batch=0") == history
+    assert file_times(tmp_path / "transactions") == history
 
 
 def test_refreshes_share_one_folder_and_can_be_repeated(spark, odd_data, tmp_path, monkeypatch):
@@ -76,7 +80,7 @@ def test_the_panel_follows_a_moved_end_of_the_history(spark, tmp_path, ordered_o
 
 def test_refreshed_customers_go_to_the_nearest_saved_segment(spark, odd_data, tmp_path):
     found = refresh.assign_saved_segments(spark, odd_data, str(tmp_path)).toPandas().sort_values("customer_id")
-    model = SegmentModel.load(Store(spark, str(tmp_path)).within(refresh.FOLDER))
+    model = SegmentModel.load(Store(spark, str(tmp_path)))
     features = run_sql(odd_data, refresh_sql.REFRESH_CUSTOMER_FEATURES).sort_by("customer_id").to_pandas()
     known = run_sql(odd_data, customers_sql.BUILD_CUSTOMER_FEATURES)["customer_id"].to_pylist()
     assert list(found.customer_id) == list(features.customer_id)
@@ -106,6 +110,23 @@ def test_orders_spread_over_landing_files_count_once(spark, odd_data, tmp_path,
     assert_same_table(found, run_sql(odd_data, getattr(streams_sql, name.upper())))
 
 
+def test_landing_files_in_reverse_order_give_the_earliest_arrivals(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_FOLDERS", 2)
+    feed = odd_shop.tables()["transaction_feed"] + [(*line(999, on=700), moment(on)) for on in (700, 720, 5000)]
+    data_dir, out = write_inputs(tmp_path / "in", **odd_shop.tables() | {"transaction_feed": feed}), tmp_path / "out"
+    arrivals = sorted(feed[:-3], key=lambda row: row[-1], reverse=True)
+    third = len(arrivals) // 3 + 1
+    for part in range(3):
+        path = tmp_path / "landing" / f"{part}.parquet"
+        write_parquet(path, [feed[-1 - part], *arrivals[part * third :][:third]], schemas.FEED)
+        os.utime(path, (1.7e9 + part,) * 2)
+    daily = streams.stream_daily_revenue(spark, data_dir, str(out), Landing(str(tmp_path / "landing"), files_per_batch=1))
+    lines = CleanLines(Store(spark, str(out / "stream_daily_revenue")), NO_FENCES)
+    assert_same_table(daily, run_sql(data_dir, streams_sql.STREAM_DAILY_REVENUE))
+    assert_same_table(lines.read(), run_sql(data_dir, streams_sql.STREAM_CLEAN_LINES))
+    assert LateLines(lines).read().count() == daily.groupBy().sum("late_lines").first()[0]
+
+
 def test_a_late_purchase_joins_two_spells(spark, tmp_path):
     def after(name, *lines):
         write_parquet(tmp_path / "landing" / f"{name}.parquet", lines, schemas.RAW_LINES)
@@ -179,7 +200,7 @@ def test_a_batch_moves_each_centre_to_the_mean_of_its_customers(spark, odd_data,
     write_parquet(tmp_path / "landing" / "feed.parquet", odd_shop.tables()["transaction_feed"], schemas.FEED)
     landing = Landing(str(tmp_path / "landing"))
     centres = streams.stream_segment_centres(spark, odd_data, str(tmp_path), landing).toPandas()
-    model = SegmentModel.load(Store(spark, str(tmp_path / "stream_segment_centres")))
+    model = SegmentModel.load(Store(spark, str(tmp_path)))
     now = customers_sql.features_on(refresh_sql.LAST_MERGED_DAY, refresh_sql.MERGE_FEED_INTO_CLEAN)
     features = run_sql(odd_data, now).to_pandas()
     members = features.groupby(nearest(scaled(features, model), model.means))[list(CLUSTER_FEATURES)]

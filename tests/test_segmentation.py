@@ -2,9 +2,10 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_table, run_sql, table
-from tillmark.errors import MissingOutput, NotEnoughData, TooManyValues
-from tillmark.models import encoding
+from tillmark.errors import MissingOutput, NotConverged, NotEnoughData
+from tillmark.models import kmeans, silhouette
 from tillmark.models.pca import Projection
+from tillmark.models.points import Points
 from tillmark.models.segmentation import CLUSTER_FEATURES, BehaviourSpace, Segmentation, SegmentModel
 from tillmark.plans import customers_sql, dashboard, segments
 from tillmark.plans.upstream import current_features
@@ -100,7 +101,9 @@ def test_tier_silhouettes_match_all_pairs(spark, medium_shop, space, points):
     assert found == {t: [sum(tiers == t), pytest.approx(exact[tiers == t].mean(), abs=0.002)] for t in set(tiers)}
 
 
-def test_silhouettes_with_heavy_tails_copies_and_tiny_groups(spark):
+@pytest.mark.parametrize("groups_per_block", [silhouette.GROUPS_PER_BLOCK, 2])
+def test_silhouettes_with_heavy_tails_copies_and_tiny_groups(spark, monkeypatch, groups_per_block):
+    monkeypatch.setattr(silhouette, "GROUPS_PER_BLOCK", groups_per_block)
     random = np.random.default_rng(8)
     groups = {
         "copies": np.zeros((1100, 8)),
@@ -136,10 +139,15 @@ def test_customers_who_all_behave_alike(spark, customers):
         Segmentation.of(alike.points.table.drop(*alike.points.axes))
 
 
-def test_free_text_is_not_taken_for_labels(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LABELS", 2)
-    with pytest.raises(TooManyValues, match="value_tier"):
-        space_of(spark, np.eye(8), list("abcdefgh")).label_silhouettes("value_tier")
+def test_a_slow_start_can_beat_one_that_settled_at_once(spark, monkeypatch):
+    """Splitting two long rows from each other is stable, but splitting both in the middle is a little better."""
+    rows = [(2 * x + side, float(x), 49.0 * side) for x in range(100) for side in (0, 1)]
+    rails = Points(table(spark, rows, "id long, x double, y double"), "id", ["x", "y"])
+    starts = np.array([[[49.5, 0], [49.5, 49]], [[0, 24.5], [1, 24.5]]])
+    assert kmeans.best_of_starts(rails, starts)[2].means == pytest.approx(np.array([[24.5, 24.5], [74.5, 24.5]]), abs=1)
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 2)
+    with pytest.raises(NotConverged):
+        kmeans.best_of_starts(rails, starts)
 
 
 def test_the_projection_equals_a_singular_value_decomposition(spark, medium_shop, points):

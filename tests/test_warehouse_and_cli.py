@@ -2,6 +2,7 @@ import pytest
 
 from tests.support import line, write_inputs
 from tillmark import cli, session
+from tillmark.errors import StageFailed
 from tillmark.plans import warehouse
 from tillmark.sources.store import Store
 
@@ -42,6 +43,18 @@ def test_a_sql_file_runs_as_a_named_analysis(spark, data_dir, tmp_path):
     assert Store(spark, out).within(warehouse.RESULTS_FOLDER).read("units").collect() == [(2,)]
 
 
+def test_a_file_of_statements_runs_as_written_and_names_a_failing_one(spark, data_dir, tmp_path):
+    text = "notes\n-- name: two words\nskipped\n-- name:  units \n-- why\nSELECT customer_id, sum(quantity) AS n, 'x' AS t\n"
+    text += "FROM transactions GROUP BY 1; -- done\n"
+    path = tmp_path / "mine.sql"
+    path.write_text(text)
+    cells = warehouse.run_analyst_sql_file(spark, data_dir, str(tmp_path / "out"), str(path))
+    assert cells.collect() == [("units", "A", "n", 2.0), ("units", "A", "t", None)]
+    path.write_text(f"{text}-- name: broken\nSELECT typo FROM customers")
+    with pytest.raises(StageFailed, match="statement broken failed"):
+        warehouse.run_analyst_sql_file(spark, str(tmp_path / "out"), sql_file=str(path))
+
+
 def test_a_plain_result_is_stored_under_the_name_of_its_job(spark, odd_data, tmp_path):
     options = ["--input", odd_data, "--output", str(tmp_path), "--as-of", "2022-07-01", "--csv"]
     cli.run(spark, cli.parse(["customer_features_as_of", *options]))

@@ -21,6 +21,7 @@ from tillmark.plans import (
     ingest,
     panel,
     refresh,
+    reports,
     revenue,
     scorers,
     segments,
@@ -48,6 +49,7 @@ _JOB_MODULES = (
     forecast,
     dashboard,
     refresh,
+    reports,
     streams,
 )
 
@@ -59,10 +61,12 @@ def _sql_catalog(folder: str) -> dict[str, warehouse.Analysis]:
 
 # The job parameters that can be set from the command line.
 _OPTIONS = {
-    "only": {"help": "run just this stage or analysis"},
+    "only": {"help": "run just this stage, analysis or report"},
     "resume": {"action": "store_true", "help": "keep the stages that an earlier run finished"},
     "database": {"help": "also list the tables in this catalog database"},
     "catalog": {"type": _sql_catalog, "help": "folder of further analyses, one <name>.sql file each"},
+    "sql_file": {"help": "file of statements, each under a line '-- name: <word>'"},
+    "max_fitting_rows": {"type": int, "help": "fit on about this many labelled rows at most"},
     "as_of": {"type": date.fromisoformat, "help": "the observation date, yyyy-mm-dd"},
     "days": {"type": int, "help": "how far back the earlier state lies"},
     "k": {"type": int, "help": "the number of clusters"},
@@ -89,7 +93,7 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     for name, job in jobs().items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("--input", required=True, help="folder of the raw tables")
+        command.add_argument("--input", required=True, help="folder of the raw tables, or an earlier output folder")
         command.add_argument("--output", help="folder for the results; without it nothing is kept")
         command.add_argument("--csv", action="store_true", help="also store the result as <output>/<job>_csv")
         command.add_argument("--local-cores", type=int, help="cores to use when not run by spark-submit")

@@ -1,5 +1,8 @@
 """Failures that a caller may want to tell apart."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a column or holds it under another type."""
@@ -9,8 +12,8 @@ class NotEnoughData(ValueError):
     """The input is too short, too small or too uniform for the job."""
 
 
-class TooManyValues(ValueError):
-    """A column that should hold a short list of labels holds far more."""
+class NotConverged(RuntimeError):
+    """An iterative fit was still moving at its last allowed step."""
 
 
 class CheckFailed(RuntimeError):
@@ -25,6 +28,15 @@ class StageFailed(RuntimeError):
     """A stage of a run failed; the original error is the cause."""
 
 
+@contextmanager
+def failing_as(step: str) -> Iterator[None]:
+    """Report any failure within the block as that of the named step."""
+    try:
+        yield
+    except Exception as error:
+        raise StageFailed(f"{step} failed: {error}") from error
+
+
 def check_count(what: str, found: int, expected: int) -> None:
     """Stop a job whose row counts do not reconcile."""
     if found != expected:

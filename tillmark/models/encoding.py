@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillmark.errors import TooManyValues
 from tillmark.models import scaling
 from tillmark.models.scaling import Scaling
 from tillmark.operators.splitting import Period
@@ -30,7 +30,6 @@ NUMERIC_FEATURES = (
     "n_returns",
 )
 CATEGORICAL_FEATURES = ("value_tier", "region")
-MAX_LABELS = 10_000
 
 SCHEMA = columns(scaling=scaling.SCHEMA, labels=columns(**dict.fromkeys(CATEGORICAL_FEATURES, ArrayType(STRING))))
 
@@ -49,19 +48,39 @@ class Encoding:
 
     @property
     def feature_names(self) -> list[str]:
-        """A readable name for each entry of ``vector``."""
+        """A readable name for each entry of the vector."""
         return self.scaling.features + [
             f"{name}_{'null' if value is None else value}"
             for name, values in self.labels.items()
             for value in values
         ]
 
-    def one_hots(self) -> list[Column]:
-        """An array per categorical feature. A value that fitting never saw is all zeros."""
-        return [_one_hot(F.col(name), values).alias(f"{name}_onehot") for name, values in self.labels.items()]
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add the vector ``features``. It is sparse where labels are many, so a row's size does not grow with them."""
+        parts = [*self.scaling.names, *self._slot_columns]
+        assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(self._with_parts(rows))
+        # Without the description of every slot, which each task of a fit would have to carry.
+        return assembled.select(*rows.columns, F.col("features").alias("features", metadata={"encoded": True}))
 
-    def vector(self) -> Column:
-        return array_to_vector(F.concat(F.array(*self.scaling.columns()), *self.one_hots()))
+    def with_columns(self, rows: DataFrame, *keep: Column | str) -> DataFrame:
+        """The kept columns, the standard scores and an array of slots for each categorical feature."""
+        arrays = [vector_to_array(F.col(name)).cast("array<int>").alias(name) for name in self._slot_columns]
+        return self._with_parts(rows).select(*keep, *self.scaling.names, *arrays)
+
+    @property
+    def _slot_columns(self) -> list[str]:
+        return [f"{name}_onehot" for name in self.labels]
+
+    def _with_parts(self, rows: DataFrame) -> DataFrame:
+        """A value that fitting never saw gets the last number, which has no slot, and so is all zeros."""
+        rows = rows.select("*", *self.scaling.columns())
+        for (name, values), slots in zip(self.labels.items(), self._slot_columns):
+            if values:
+                numbered = with_label_number(rows, name, values, f"{name}_number")
+                rows = OneHotEncoder(inputCol=f"{name}_number", outputCol=slots).fit(numbered).transform(numbered)
+            else:
+                rows = rows.withColumn(slots, array_to_vector(F.array().cast("array<double>")))
+        return rows
 
 
 def class_weight(fitting: Period) -> Column:
@@ -71,12 +90,14 @@ def class_weight(fitting: Period) -> Column:
 
 
 def distinct_labels(table: DataFrame, column: str) -> list[str | None]:
-    """The values of a label column by code point, null last. Free text is refused rather than collected."""
-    values = [value for (value,) in table.select(column).distinct().take(MAX_LABELS + 1)]
-    if len(values) > MAX_LABELS:
-        raise TooManyValues(f"{column} has over {MAX_LABELS:,} distinct values; map it to a list of labels first")
+    """The values of a label column by code point, null last."""
+    values = [value for (value,) in table.select(column).distinct().collect()]
     return sorted(values, key=lambda value: (value is None, value))
 
 
-def _one_hot(value: Column, slots: list[str | None]) -> Column:
-    return F.array(*[value.eqNullSafe(slot) for slot in slots]).cast("array<int>")
+def with_label_number(table: DataFrame, column: str, values: list[str | None], name: str) -> DataFrame:
+    """Add the position of each row's label among the values, or their count if it is not among them."""
+    # The prefix makes null a label of its own.
+    keys = ["null" if value is None else f"={value}" for value in values]
+    keyed = table.withColumn("_label", F.coalesce(F.concat(F.lit("="), column), F.lit("null")))
+    return StringIndexerModel.from_labels(keys, "_label", name, "keep").transform(keyed).drop("_label")

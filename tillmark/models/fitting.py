@@ -5,13 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillmark.sources.filesystem import TemporaryFolder
 from tillmark.sources.literals import literal_table
 from tillmark.sources.scratch import checkpoint_dir
 
 SEED = 42
+# Tasks stay this small until there are so many of them, and then grow to the largest size.
 MIN_ROWS_PER_TASK = 25_000
+SMALL_TASKS = 64
 MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -20,16 +25,45 @@ def laid_out_for_fitting(
 ) -> DataFrame:
     """Checkpoint a table for many short passes, in as many partitions as its size repays.
 
-    Rows are placed and ordered by their key, so seeded fits repeat their results. A checkpoint keeps that
-    layout when an executor is lost, and spares each of a fit's tasks from carrying the plan behind the table.
+    Rows are placed and ordered by their key, so seeded fits repeat their results on any cluster. A checkpoint
+    keeps that layout when an executor is lost, and spares each task from carrying the plan behind the table.
     """
-    spark = table.sparkSession
-    checkpoint_dir(spark)
-    busy_cores = min(math.ceil(rows / min_rows_per_task), spark.sparkContext.defaultParallelism)
-    partitions = max(busy_cores, math.ceil(rows / MAX_ROWS_PER_TASK), 1)
+    checkpoint_dir(table.sparkSession)
+    partitions = max(min(math.ceil(rows / min_rows_per_task), SMALL_TASKS), math.ceil(rows / MAX_ROWS_PER_TASK), 1)
     return table.repartition(partitions, *key).sortWithinPartitions(*key).checkpoint()
 
 
+def step_size(learning_rate: float) -> float:
+    """What Spark ML's boosting must be told, since its losses have twice the usual gradient."""
+    return learning_rate / 2
+
+
+def boosting_gains(spark: SparkSession, model: Model) -> list[float]:
+    """By how much the splits on each feature lower a boosted model's summed training loss.
+
+    The first tree fits the labels and counts in full. A later one of weight w fits twice the residuals, and
+    realises w * (1 - w) of its splits' gains. That is exact for squared error, and holds to second order for log loss.
+    Spark's own importances ignore the weights, and it shows a model's nodes only in their saved form.
+    """
+    folder = TemporaryFolder(spark, checkpoint_dir(spark), "trees")
+    try:
+        model.save(f"{folder.path}/model")
+        splits = spark.read.parquet(f"{folder.path}/model/data").select("treeID", "nodeData.*").filter("leftChild >= 0")
+        found = splits.groupBy("treeID", "split.featureIndex").agg(F.sum(F.col("gain") * F.col("rawCount"))).collect()
+    finally:
+        folder.release()
+    gains, weights = [0.0] * model.numFeatures, model.treeWeights
+    for tree, feature, gain in sorted(found):
+        gains[feature] += gain * (weights[tree] * (1 - weights[tree]) if tree else 1)
+    return gains
+
+
+def shares(amounts: Sequence[float]) -> list[float]:
+    """Each amount as a share of their sum, all 0 if there is nothing to share."""
+    total = sum(amounts)
+    return [float(amount / (total or 1)) for amount in amounts]
+
+
 def top_features(spark: SparkSession, importances: Iterable[tuple[str, float]], count: int) -> DataFrame:
     """The weightiest features, numbered from 1, ties by name."""
     ranked = sorted(importances, key=lambda item: (-item[1], item[0]))[:count]

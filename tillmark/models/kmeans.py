@@ -2,7 +2,7 @@
 
 Spark ML's KMeans makes one start per fit, so ten starts for seven counts would scan the data thousands of
 times. Here one pass condenses all rows into a few hundred weighted cell means, on which the starts are
-seeded. Every further pass then moves the centres of all starts together, over all rows.
+seeded. Every further pass then moves the centres of all starts together, over all rows, until each has settled.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import functions as F
 
+from tillmark.errors import NotConverged
 from tillmark.models.fitting import SEED
 from tillmark.models.points import KeyedSums, Points, grouped_sums, squared_distances
 
@@ -38,23 +39,30 @@ def best_clusterings(
 ) -> dict[int, Clustering]:
     """The lowest-inertia clustering for each count, lowered to the number of distinct points if need be."""
     cells, weights = _summary(points, seed)
-    running = {}
-    for k in sorted({min(count, len(cells)) for count in counts} - {0}):
-        seeded = [_start(cells, weights, k, np.random.default_rng([seed, k, n])) for n in range(starts)]
-        running[k] = [Clustering(centres, centres) for centres in np.unique(seeded, axis=0)]
+    seeded = [
+        [_start(cells, weights, k, np.random.default_rng([seed, k, n])) for n in range(starts)]
+        for k in sorted({min(count, len(cells)) for count in counts} - {0})
+    ]
+    return best_of_starts(points, [centres for same_k in seeded for centres in np.unique(same_k, axis=0)])
 
-    best = {}
+
+def best_of_starts(points: Points, starts: Iterable[np.ndarray]) -> dict[int, Clustering]:
+    """Move every start until it has settled, however far it trails, then choose the best for each count."""
+    running, settled = [Clustering(centres, centres) for centres in starts], []
     for step in range(MAX_STEPS + 1):
         if not running:
             break
-        outcomes = iter(_advance(points, [run for runs in running.values() for run in runs]))
-        for k, runs in list(running.items()):
-            measured, following = zip(*[next(outcomes) for _ in runs])
-            best[k] = min(measured, key=lambda run: run.inertia)
-            running[k] = [run for run in following if run is not None]
-            if not running[k] or (step > 0 and best[k].unsettled_share <= SETTLED_SHARE):
-                del running[k]
-    return best
+        outcomes, running = _advance(points, running), []
+        for measured, following in outcomes:
+            if following is None or (step > 0 and measured.unsettled_share <= SETTLED_SHARE):
+                settled.append((step == 0 or following is None, measured))
+            else:
+                running.append(following)
+    if running:
+        raise NotConverged(f"{len(running)} k-means starts have not settled after {MAX_STEPS} steps")
+    # A start that was about to lose a cluster is taken only if no other is left.
+    worst_first = sorted(settled, key=lambda entry: (entry[0], entry[1].inertia), reverse=True)
+    return dict(sorted({len(run.means): run for _, run in worst_first}.items()))
 
 
 def _advance(points: Points, runs: list[Clustering]) -> list[tuple[Clustering, Clustering | None]]:

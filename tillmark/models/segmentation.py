@@ -12,13 +12,13 @@ from pyspark.sql.types import ArrayType
 
 from tillmark.errors import NotEnoughData
 from tillmark.models import scaling
-from tillmark.models.encoding import distinct_labels
+from tillmark.models.encoding import distinct_labels, with_label_number
 from tillmark.models.fitting import laid_out_for_fitting
 from tillmark.models.kmeans import Clustering, best_clusterings
 from tillmark.models.pca import Projection
 from tillmark.models.points import Points
 from tillmark.models.scaling import Scaling
-from tillmark.models.silhouette import silhouettes
+from tillmark.models.silhouette import blockwise_silhouettes, silhouettes
 from tillmark.operators import rfm, segments
 from tillmark.sources.literals import literal_table
 from tillmark.sources.schemas import DOUBLE, STRING, columns
@@ -87,9 +87,9 @@ class BehaviourSpace:
         values = distinct_labels(table, column)
         rows = [(value, self.customers, None) for value in values]
         if len(values) > 1:
-            group = F.coalesce(F.array_position(F.lit(values), F.col(column)), F.lit(len(values))) - 1
-            points = self._laid_out(table.select("customer_id", *self.points.axes, group.alias("group")))
-            scores = silhouettes(points, {"group": len(values)})["group"]
+            numbered = with_label_number(table, column, values, "group")
+            points = self._laid_out(numbered.select("customer_id", *self.points.axes, F.col("group").cast("int")))
+            scores = blockwise_silhouettes(points, "group", len(values))
             rows = zip(values, scores.sizes.tolist(), scores.means.tolist())
         return literal_table(table.sparkSession, rows, f"{column} string, customers bigint, silhouette double")
 

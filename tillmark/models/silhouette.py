@@ -9,20 +9,27 @@ rows than landmarks has one row per cell and is treated exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.models.fitting import SEED
 from tillmark.models.points import KeyedSums, Points, grouped_sums, squared_distances
+from tillmark.sources.scratch import materialize
 
 LANDMARKS_PER_GROUP = 16
 # Each shell reaches twice as far from its landmark as the one before; the middle one has radius 1.
 SHELLS = 32
 _CELLS_PER_GROUP = LANDMARKS_PER_GROUP * SHELLS
 _ROWS_PER_CHUNK = 512
+# Mean distances below this are rounding noise.
+_APART = 1e-5
+# The cells of so many groups are collected at a time: 30 MB at most.
+GROUPS_PER_BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -66,6 +73,34 @@ def silhouettes(points: Points, labellings: Mapping[str, int], seed: int = SEED)
     }
 
 
+def blockwise_silhouettes(points: Points, label: str, count: int, seed: int = SEED) -> GroupSilhouettes:
+    """Score one labelling with any number of groups. Each row carries its distances from one block to the next."""
+    rows = points.table.select(*points.axes, label, F.lit(np.nan).alias("within"), F.lit(np.inf).alias("between"))
+    for first in range(0, count, GROUPS_PER_BLOCK):
+        groups = range(min(GROUPS_PER_BLOCK, count - first))
+        renumbered = points.table.withColumn(label, F.col(label) - first)
+        block = replace(points, table=renumbered.filter(F.col(label).between(0, groups[-1])))
+        landmarks = block.landmarks(F.array(label), LANDMARKS_PER_GROUP, seed)
+        cells = _measure_cells(block, [label], [groups], landmarks)
+        rows = materialize(_meet_block(rows, points.axes, label, first, [cells[group] for group in groups]))
+    larger = F.greatest("within", "between")
+    score = F.when(~F.isnan("within") & (larger > _APART), (F.col("between") - F.col("within")) / larger).otherwise(0.0)
+    _, sizes, means = zip(*sorted(rows.groupBy(label).agg(F.count("*"), F.avg(score)).collect()))
+    return GroupSilhouettes(np.array(sizes), np.array(means))
+
+
+def _meet_block(rows: DataFrame, axes: Sequence[str], label: str, first: int, groups: list[_Cells]) -> DataFrame:
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[chunk] for batch in batches for chunk in _chunks(len(batch))):
+            chunk = np.column_stack([part[axis] for axis in axes])
+            own = part[label].to_numpy() - first
+            within, between = _mean_distances(chunk, _pair_products(_with_one(chunk)), own, groups)
+            known = [np.fmin(within, part["within"]), np.minimum(between, part["between"])]
+            yield pa.record_batch([*part.columns[:-2], *known], part.schema.names)
+
+    return rows.mapInArrow(meet, rows.schema)
+
+
 @dataclass(frozen=True)
 class _Cells:
     """The occupied cells of one group.
@@ -141,14 +176,20 @@ def _locate(members: np.ndarray, landmarks: np.ndarray) -> tuple[np.ndarray, np.
 
 def _scores(chunk: np.ndarray, products: np.ndarray, own: np.ndarray, groups: list[_Cells]) -> np.ndarray:
     """The silhouette of each row; 0 for a row alone in its group."""
+    within, between = _mean_distances(chunk, products, own, groups)
+    larger = np.maximum(within, between)
+    return np.divide(between - within, larger, out=np.zeros(len(chunk)), where=larger > _APART)
+
+
+def _mean_distances(
+    chunk: np.ndarray, products: np.ndarray, own: np.ndarray, groups: list[_Cells]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's mean distance to the rest of its own group, NaN if there is none, and to the nearest other group."""
     is_member = own[:, None] == np.arange(len(groups))
     summed = [group.summed_distances(chunk, products, members) for group, members in zip(groups, is_member.T)]
     neighbours = np.array([group.sizes.sum() for group in groups]) - is_member
-    mean = np.column_stack(summed) / np.maximum(neighbours, 1)
-    within, between = mean[is_member], np.where(is_member, np.inf, mean).min(1)
-    larger = np.maximum(within, between)
-    defined = (neighbours[is_member] > 0) & (larger > 1e-5)
-    return np.divide(between - within, larger, out=np.zeros(len(chunk)), where=defined)
+    mean = np.column_stack(summed) / np.where(neighbours > 0, neighbours, np.nan)
+    return np.fmin.reduce(np.where(is_member, mean, np.nan), axis=1), np.where(is_member, np.inf, mean).min(1)
 
 
 def _mean_root(mean: np.ndarray, variance: np.ndarray) -> np.ndarray:

@@ -85,9 +85,17 @@ def totals(activity: DataFrame, *extra: Column) -> DataFrame:
     return activity.groupBy("customer_id").agg(*[total.alias(name) for name, total in _totals().items()], *extra)
 
 
-def recent_spend(as_of: Column) -> Column:
-    """The aggregate ``spend_last_30d`` over entries that are not later than ``as_of``."""
-    return F.sum(F.when(F.datediff(as_of, "day") < RECENT_DAYS, F.col("spend"))).alias("spend_last_30d")
+def added_up(partial_totals: DataFrame, *extra: Column) -> DataFrame:
+    """Each customer's ``totals`` from several rows of them, with any further aggregates."""
+    dates = {"first_purchase": F.min, "last_purchase": F.max}
+    combined = [dates.get(name, F.sum)(name).alias(name) for name in _totals()]
+    return partial_totals.groupBy("customer_id").agg(*combined, *extra)
+
+
+def recent_spend() -> Column:
+    """The spend of the 30 days up to ``as_of``, from the array ``recent`` of days up to then and their spend."""
+    still_recent = f"if(datediff(as_of, entry.day) < {RECENT_DAYS}, entry.spend, 0)"
+    return F.expr(f"aggregate(recent, 0D, (total, entry) -> total + {still_recent})")
 
 
 def timeline() -> WindowSpec:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.functions.dates import date_literal
+from tillmark.functions.dates import date_literal, month_label
 from tillmark.operators import activity
 from tillmark.sources import schemas
 
@@ -52,8 +52,9 @@ def as_of(transactions: DataFrame, customers: DataFrame, day: date | None) -> Da
     def bought(column: str) -> Column:
         return F.when(~F.col("is_return"), F.col(column))
 
+    # The month says nothing more than the date, but lets a stored table skip whole folders.
     totals = (
-        transactions.filter(F.col("order_date") <= cutoff)
+        transactions.filter((F.col("order_year_month") <= month_label(cutoff)) & (F.col("order_date") <= cutoff))
         .groupBy("customer_id")
         .agg(
             F.min(bought("order_date")).alias("first_purchase"),
@@ -66,14 +67,12 @@ def as_of(transactions: DataFrame, customers: DataFrame, day: date | None) -> Da
             F.sum(F.when(is_recent, bought("line_revenue"))).alias("spend_last_30d"),
         )
     )
-    return _of_all_customers(totals, customers, cutoff)
+    return from_totals(customers.join(totals, "customer_id", "left").withColumn("as_of", cutoff))
 
 
-def as_of_from_activity(entries: DataFrame, customers: DataFrame, day: date | None) -> DataFrame:
-    """As ``as_of``, from activity entries in place of transactions."""
-    cutoff = date_literal(day)
-    totals = activity.totals(entries.filter(F.col("day") <= cutoff), activity.recent_spend(cutoff))
-    return _of_all_customers(totals, customers, cutoff)
+def from_running_totals(totals: DataFrame, day: Column, *keep: str) -> DataFrame:
+    """As ``from_totals`` on a day that no activity follows, with the ``recent`` days in place of their sum."""
+    return from_totals(totals.withColumn("as_of", day).withColumn("spend_last_30d", activity.recent_spend()), *keep)
 
 
 def at_dates(transactions: DataFrame, customers: DataFrame, requests: DataFrame) -> DataFrame:
@@ -88,14 +87,3 @@ def at_dates(transactions: DataFrame, customers: DataFrame, requests: DataFrame)
         activity.by_day(entries, F.max("asked").alias("asked")), spend_last_30d=F.sum("spend").over(recent)
     )
     return from_totals(totals.filter("asked").withColumnRenamed("day", "as_of").join(customers, "customer_id"), "as_of")
-
-
-def at_last_activity(days: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per customer in ``days``, activity summed by day, ``as_of`` their own latest day."""
-    dated = days.withColumn("as_of", F.max("day").over(Window.partitionBy("customer_id")))
-    totals = activity.totals(dated, activity.recent_spend(F.col("as_of")), F.max("as_of").alias("as_of"))
-    return from_totals(totals.join(customers, "customer_id"), "as_of")
-
-
-def _of_all_customers(totals: DataFrame, customers: DataFrame, cutoff: Column) -> DataFrame:
-    return from_totals(customers.join(totals, "customer_id", "left").withColumn("as_of", cutoff))

@@ -47,7 +47,9 @@ class Snapshots:
 
     def since(self, day: date) -> Snapshots:
         """The snapshots on or after a day."""
-        skipped = sum(t0 < day for t0 in self.dates())
+        return self.without_first(sum(t0 < day for t0 in self.dates()))
+
+    def without_first(self, skipped: int) -> Snapshots:
         return Snapshots(self.first + timedelta(skipped * self.stride), self.count - skipped, self.stride)
 
     def date_of(self, number: Column) -> Column:
@@ -91,10 +93,7 @@ def build_from_activity(entries: DataFrame, customers: DataFrame, snapshots: Sna
         next_purchase=F.min(activity.purchase_day()).over(timeline.rangeBetween(1, CHURN_DAYS + PREDICTION_DAYS)),
         recent=F.collect_list(F.struct("day", "spend")).over(timeline.rangeBetween(1 - activity.RECENT_DAYS, 0)),
     )
-    still_recent = f"if(datediff(as_of, entry.day) < {activity.RECENT_DAYS}, entry.spend, 0)"
-    totals = _at_snapshots(states, customers, snapshots).withColumn(
-        "spend_last_30d", F.expr(f"aggregate(recent, 0D, (total, entry) -> total + {still_recent})")
-    )
+    totals = _at_snapshots(states, customers, snapshots).withColumn("spend_last_30d", activity.recent_spend())
     return features.from_totals(totals, "as_of AS t0", "future_churn").select(schemas.PANEL.names)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +16,15 @@ from tillmark.models.churn import ChurnModel
 from tillmark.models.classifiers import GradientBoosting, LogisticRegression, RandomForest, Setting
 from tillmark.models.fitting import top_features
 from tillmark.models.selection import GRID, ChampionBy, Comparison
-from tillmark.operators import evaluation, features, panel, rfm
-from tillmark.operators.cleaning import date_range
+from tillmark.operators import evaluation, panel, rfm
 from tillmark.operators.ranking import with_position
 from tillmark.operators.splitting import TemporalSplit
-from tillmark.plans.panel import PANEL, build_churn_panel
-from tillmark.plans.upstream import churn_panel, history
+from tillmark.plans.panel import build_churn_panel
+from tillmark.plans.upstream import PANEL, StoredTables, churn_panel, customer_list, features_and_date, history
 from tillmark.sources import schemas
-from tillmark.sources.inputs import Inputs
 from tillmark.sources.literals import literal_table
 from tillmark.sources.schemas import BIGINT, DATE, DOUBLE, INT, STRING, columns
-from tillmark.sources.scratch import materialize
+from tillmark.sources.scratch import materialize, scratch_scope
 from tillmark.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -61,18 +60,24 @@ METRICS_SCHEMA = columns(
 CHAMPION_ROC_AUC = "get(filter(results, entry -> entry.model = champion_model), 0).roc_auc AS champion_roc_auc"
 
 
+@scratch_scope()
 def train_churn_models(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     grid: Sequence[Setting] = GRID,
     champion_by: ChampionBy = "test",
+    max_fitting_rows: int | None = None,
 ) -> DataFrame:
     """Tune and compare three model families on the stored panel, and save the champion with its metrics."""
     store = Store(spark, out_dir)
-    if not store.has(PANEL):
-        build_churn_panel(spark, data_dir, store.folder)
-    return save_training(store.read(PANEL, schemas.PANEL), store, grid, champion_by)
+    if stored := StoredTables.find(spark, data_dir):
+        rows = stored.panel()
+    elif store.has(PANEL):
+        rows = store.read(PANEL, schemas.PANEL)
+    else:
+        rows = build_churn_panel(spark, data_dir, store.folder)
+    return save_training(rows, store, grid, champion_by, max_fitting_rows)
 
 
 def churn_metrics_document(
@@ -108,9 +113,11 @@ def churn_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_out_predictions(churn_panel(spark, data_dir), GRADIENT_BOOSTING)
 
 
-def churn_grid_search(spark: SparkSession, data_dir: str, grid: Sequence[Setting] = GRID) -> DataFrame:
+def churn_grid_search(
+    spark: SparkSession, data_dir: str, grid: Sequence[Setting] = GRID, max_fitting_rows: int | None = None
+) -> DataFrame:
     """Score every setting of the grid on the validation period, and mark each family's best."""
-    return selection.grid_search(churn_panel(spark, data_dir), grid)
+    return selection.grid_search(churn_panel(spark, data_dir), grid, max_fitting_rows)
 
 
 def churn_rolling_origin_validation(
@@ -126,22 +133,25 @@ def churn_feature_importance(spark: SparkSession, data_dir: str, setting: Settin
     return top_features(spark, model.importances(), TOP_FEATURES)
 
 
+@scratch_scope()
 def score_active_customers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, setting: Setting = RANDOM_FOREST
 ) -> DataFrame:
     """Rank today's active customers by churn risk with the saved model, fitting ``setting`` if none is saved."""
-    store, customers = Store(spark, out_dir), Inputs(spark, data_dir).customers()
-    transactions = history(spark, data_dir)
+    store, customers = Store(spark, out_dir), customer_list(spark, data_dir)
+    transactions = history(spark, data_dir, out_dir)
     if not ChurnModel.is_saved(store):
         fit_before_test(materialize(panel.over_history(transactions, customers)), setting).save(store)
-    _, today = date_range(transactions)
-    active = features.as_of(transactions, customers, today).filter(rfm.is_active_buyer())
-    scored = ChurnModel.load(store).score(active).withColumn("obs_date", date_literal(today))
+    return store.write(SCORES, ranked_by_risk(*features_and_date(transactions, customers), ChurnModel.load(store)))
+
+
+def ranked_by_risk(features: DataFrame, today: date | None, model: ChurnModel) -> DataFrame:
+    scored = model.score(features.filter(rfm.is_active_buyer())).withColumn("obs_date", date_literal(today))
     scores = scored.select(
         "customer_id", "obs_date", "value_tier", "region", "recency_days", "monetary", "probability", "prediction"
     )
     ranked = with_position(materialize(scores), [F.desc("probability"), F.asc("customer_id")])
-    return store.write(SCORES, ranked.select(*scores.columns, F.col("position").alias("risk_rank")))
+    return ranked.select(*scores.columns, F.col("position").alias("risk_rank"))
 
 
 def fit_before_test(rows: DataFrame, setting: Setting) -> ChurnModel:
@@ -156,10 +166,14 @@ def held_out_predictions(rows: DataFrame, setting: Setting) -> DataFrame:
 
 
 def save_training(
-    rows: DataFrame, store: Store, grid: Sequence[Setting] = GRID, champion_by: ChampionBy = "test"
+    rows: DataFrame,
+    store: Store,
+    grid: Sequence[Setting] = GRID,
+    champion_by: ChampionBy = "test",
+    max_fitting_rows: int | None = None,
 ) -> DataFrame:
     """Compare the families, and store the champion, its diagnostics, the JSON record and the results table."""
-    spark, comparison = store.spark, selection.compare_families(rows, grid, champion_by)
+    spark, comparison = store.spark, selection.compare_families(rows, grid, champion_by, max_fitting_rows)
     champion = comparison.champion
     logger.info("champion: %s; %s", champion.family, comparison.split)
     champion.save(store)

@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.errors import check_count
 from tillmark.operators import sketches, validation
 from tillmark.operators.cleaning import Cleaning, PriceCensus
+from tillmark.sources.history import History
 from tillmark.sources.inputs import Inputs
 from tillmark.sources.scratch import scratch_scope
 from tillmark.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
-TRANSACTIONS = "transactions"
 AUDIT_REPORT = "cleaning_audit_report"
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the clean table and its audit: repeats removed, returns flagged, text tidied, prices capped."""
-    return save_cleaning(Inputs(spark, data_dir).transactions(), Store(spark, out_dir))
+    return save_cleaning(Inputs(spark, data_dir).transactions(), Store(spark, out_dir)).transactions()
 
 
 def cleaning_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,18 +55,17 @@ def validate_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.input_checks(inputs.transactions(), inputs.customers(), inputs.products())
 
 
-def save_cleaning(raw: DataFrame, store: Store) -> DataFrame:
-    with scratch_scope():
-        cleaning = Cleaning.of(raw)
-        stored = save_transactions(cleaning.transactions(), store)
-        save_audit(cleaning, stored, store, AUDIT_REPORT)
+@scratch_scope()
+def save_cleaning(raw: DataFrame, store: Store) -> History:
+    cleaning = Cleaning.of(raw)
+    stored = History.save(cleaning, raw, store)
+    save_audit(cleaning, stored.transactions(), store, AUDIT_REPORT)
     return stored
 
 
-def save_transactions(transactions: DataFrame, store: Store) -> DataFrame:
-    """Store clean lines by month. Rebalancing makes few files per month and splits a busy one."""
-    by_month = transactions.hint("rebalance", "order_year_month")
-    return store.write(TRANSACTIONS, by_month, partition_by="order_year_month")
+def stored_history(inputs: Inputs, store: Store) -> History:
+    """The store's history. The raw line items are read only if it has none yet."""
+    return History.find(store) or save_cleaning(inputs.transactions(), store)
 
 
 def save_audit(cleaning: Cleaning, stored: DataFrame, store: Store, name: str) -> None:

@@ -12,26 +12,27 @@ from tillmark.concurrency import map_concurrently
 from tillmark.functions.dates import date_literal
 from tillmark.operators import features, rfm
 from tillmark.operators.cleaning import date_range
-from tillmark.plans.upstream import current_features, history
+from tillmark.plans.upstream import FEATURES, current_features, customer_list, features_and_date, history
 from tillmark.sources.inputs import Inputs
+from tillmark.sources.scratch import scratch_scope
 from tillmark.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
-FEATURES = "customer_features"
 FEATURES_SUMMARY = "customer_features_summary"
 DEFAULT_AS_OF = date(2024, 6, 30)
 MIGRATION_DAYS = 90
 
 
+@scratch_scope()
 def build_customer_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every customer's features, churn flag and RFM scores as of the last day of the history."""
-    return save_features(history(spark, data_dir), Inputs(spark, data_dir).customers(), Store(spark, out_dir))
+    return save_features(history(spark, data_dir, out_dir), customer_list(spark, data_dir), Store(spark, out_dir))
 
 
 def customer_features_as_of(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Every customer's features as they stood on a past date."""
-    return features.as_of(history(spark, data_dir), Inputs(spark, data_dir).customers(), as_of)
+    return features.as_of(history(spark, data_dir), customer_list(spark, data_dir), as_of)
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def current_churn_by_tier_region(spark: SparkSession, data_dir: str) -> DataFram
 
 def rfm_migration(spark: SparkSession, data_dir: str, days: int = MIGRATION_DAYS) -> DataFrame:
     """How customers moved between RFM scores, lapsed or came back over the last days of the history."""
-    transactions, customers = history(spark, data_dir), Inputs(spark, data_dir).customers()
+    transactions, customers = history(spark, data_dir), customer_list(spark, data_dir)
     _, today = date_range(transactions)
     dates = [today and today - timedelta(days), today]
     states = map_concurrently(spark, lambda day: rfm.customer_state(transactions, customers, day), dates)
@@ -63,8 +64,7 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_features(transactions: DataFrame, customers: DataFrame, store: Store) -> DataFrame:
-    _, today = date_range(transactions)
-    return save_scored(features.as_of(transactions, customers, today), today, store)
+    return save_scored(*features_and_date(transactions, customers), store)
 
 
 def save_scored(current: DataFrame, today: date | None, store: Store) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tillmark.functions.numbers import sum_or_zero
 from tillmark.operators import segments
 from tillmark.plans import churn, forecast
-from tillmark.plans.segments import SEGMENTS, segment_customers
+from tillmark.plans.segments import segment_customers
+from tillmark.plans.upstream import SEGMENTS, StoredTables
 from tillmark.sources import schemas
+from tillmark.sources.history import History
 from tillmark.sources.store import Store
 
 FOLDER = "dashboard"
@@ -27,8 +29,10 @@ def publish_dashboard_tables(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def publish(store: Store) -> DataFrame:
-    """The segment table must be stored. Figures of models that have not been trained are null."""
-    customers = store.read(SEGMENTS, schemas.SEGMENTS)
+    """The segment table must be stored, and a refreshed one is preferred. Figures of untrained models are null."""
+    history = History.find(store)
+    latest = StoredTables(history).latest_store(SEGMENTS) if history else store
+    customers = latest.read(SEGMENTS, schemas.SEGMENTS)
     churn_record = store.document_table(churn.METRICS, churn.METRICS_SCHEMA)
     forecast_record = store.document_table(forecast.METRICS, forecast.METRICS_SCHEMA)
     headline = customers.agg(

@@ -8,10 +8,12 @@ from tillmark.concurrency import map_concurrently
 from tillmark.errors import check_count
 from tillmark.operators import exports
 from tillmark.operators.cleaning import Cleaning
+from tillmark.operators.joins import salted_lookup
 from tillmark.plans.cleaning import save_audit
+from tillmark.sources import schemas
 from tillmark.sources.csv_files import write_csv
 from tillmark.sources.inputs import Inputs
-from tillmark.sources.scratch import materialize
+from tillmark.sources.scratch import materialize, scratch_scope
 from tillmark.sources.store import Store
 
 LOADED = "loaded_lines"
@@ -20,6 +22,7 @@ CLEAN_CSV = "clean_export"
 CLEAN_CSV_AUDIT = "clean_export_audit"
 
 
+@scratch_scope()
 def ingest_transaction_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the valid export lines into a typed table, quarantine the broken ones, and account for all."""
     lines = Inputs(spark, data_dir).export_lines()
@@ -38,6 +41,21 @@ def rejected_csv_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return Store(spark, out_dir).write(QUARANTINE, exports.rejected_lines(classified))
 
 
+def load_csv_by_header(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store typed line items and customers from CSV files of any column order, and list them side by side.
+
+    Lines of unlisted customers have no tier or signup, and a customer without lines has one row without a line.
+    """
+    inputs = Inputs(spark, data_dir, multi_line=True)
+    tables = {"typed_transactions": inputs.transactions(), "typed_customers": inputs.customers()}
+    lines, customers = Store(spark, out_dir).write_all(tables).values()
+    customers = customers.withColumnRenamed("region", "home_region")
+    idle = customers.join(lines.select("customer_id").distinct(), "customer_id", "left_anti")
+    listed = salted_lookup(lines, customers, "customer_id", spread_by="order_id")
+    return listed.unionByName(idle, allowMissingColumns=True).select(*schemas.RAW_LINES.names, *customers.columns[1:])
+
+
+@scratch_scope()
 def clean_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean from file to file: raw exports in, a clean CSV folder out. Returns that folder as read back."""
     store = Store(spark, out_dir)

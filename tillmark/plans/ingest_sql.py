@@ -40,3 +40,9 @@ REJECTED_CSV_LINES = f"SELECT file_name, line_no, line_text, reason FROM ({JUDGE
 
 _DISTINCT_VALID = f"SELECT DISTINCT {LINE} FROM ({INGEST_TRANSACTION_CSV})"
 CLEAN_CSV_EXPORT = cleaned(_DISTINCT_VALID, fences_of(_DISTINCT_VALID))
+
+LOAD_CSV_BY_HEADER = """
+SELECT order_id, customer_id, order_date, product_id, category, quantity, unit_price, line.region,
+       value_tier, signup_date, customer.region AS home_region
+FROM transactions_raw line FULL JOIN customers_raw customer USING (customer_id)
+"""

@@ -1,7 +1,7 @@
 """The refresh jobs in DuckDB SQL: each result computed afresh from all lines, with nothing stored."""
 
 from tillmark.plans.cleaning_sql import FENCES, LINE, cleaned
-from tillmark.plans.customers_sql import features_on, scored
+from tillmark.plans.customers_sql import BUILD_CUSTOMER_FEATURES, features_on, scored
 from tillmark.plans.panel_sql import BUILD_CHURN_PANEL, panel_of
 from tillmark.plans.revenue_sql import trend_of
 
@@ -34,3 +34,36 @@ EXTEND_CHURN_PANEL = f"""
 SELECT now.*, was.future_churn AS previous_future_churn
 FROM ({panel_of(MERGE_FEED_INTO_CLEAN)}) now LEFT JOIN ({BUILD_CHURN_PANEL}) was USING (t0, customer_id)
 """
+
+_HEADLINE = f"SELECT count(*) FILTER (is_churned = 0) AS active FROM ({REFRESH_CUSTOMER_FEATURES})"
+_IS_NEW_CUSTOMER = f"customer_id NOT IN (SELECT customer_id FROM ({BUILD_CUSTOMER_FEATURES}))"
+_LABEL_CHANGES = ("previous_future_churn IS NULL", "previous_future_churn != future_churn")
+# Each stage's rows, what makes one new, what makes one revised, and the column to add up.
+_STAGES = {
+    "merge_feed_into_clean": (MERGE_FEED_INTO_CLEAN, "first_received_at IS NOT NULL", "false", "line_revenue"),
+    "upsert_customers": (UPSERT_CUSTOMERS, "origin = 'inserted'", "origin = 'updated'", None),
+    "refresh_monthly_revenue": (REFRESH_MONTHLY_REVENUE, "status = 'new'", "status = 'restated'", "revenue"),
+    "refresh_customer_features": (REFRESH_CUSTOMER_FEATURES, _IS_NEW_CUSTOMER, "false", "monetary"),
+    "extend_churn_panel": (EXTEND_CHURN_PANEL, *_LABEL_CHANGES, "future_churn"),
+    "assign_saved_segments": (REFRESH_CUSTOMER_FEATURES, _IS_NEW_CUSTOMER, "false", "frequency"),
+    "publish_dashboard_tables": (_HEADLINE, "false", "false", "active"),
+}
+CHANGES_BY_REFRESH_STAGE = "\nUNION ALL\n".join(
+    f"""
+    SELECT '{stage}' AS stage, count(*) AS row_count, count(*) FILTER ({new}) AS new_rows,
+           count(*) FILTER ({revised}) AS revised_rows,
+           {f"coalesce(sum({amount}), 0)" if amount else "NULL"}::DOUBLE AS total
+    FROM ({rows})
+    """
+    for stage, (rows, new, revised, amount) in _STAGES.items()
+)
+
+ROWS_BY_TABLE_AND_MONTH = f"""
+SELECT 'transactions' AS table_name, order_year_month AS month, count(*) AS row_count,
+       count(first_received_at) AS delivered_rows, max(first_received_at) AS latest_at,
+       coalesce(sum(line_revenue), 0) AS net_revenue
+FROM ({MERGE_FEED_INTO_CLEAN}) GROUP BY ALL
+UNION ALL
+SELECT 'customers', strftime(signup_date, '%Y-%m'), count(*), count(updated_at), max(updated_at), NULL
+FROM ({UPSERT_CUSTOMERS}) GROUP BY ALL
+"""

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import cohorts, revenue, sketches
-from tillmark.operators.cleaning import NO_FENCES, apply_rules
-from tillmark.plans.upstream import history
-from tillmark.sources.inputs import Inputs
+from tillmark.plans.upstream import customer_list, dated_lines, history
 
 
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,15 +45,12 @@ def rfm_raw_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the first 18 signup months, the share of customers who buy 1, 3 and 6 months later."""
-    inputs = Inputs(spark, data_dir)
-    # Who bought in which month depends on neither repeats nor prices, so the costly part of cleaning is skipped.
-    lines = apply_rules(inputs.transactions(), NO_FENCES)
-    return cohorts.early_cohort_retention(lines, inputs.customers())
+    return cohorts.early_cohort_retention(dated_lines(spark, data_dir), customer_list(spark, data_dir))
 
 
 def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retention triangle: buyers and revenue of every signup month in every month since."""
-    return cohorts.retention_matrix(history(spark, data_dir), Inputs(spark, data_dir).customers())
+    return cohorts.retention_matrix(history(spark, data_dir), customer_list(spark, data_dir))
 
 
 def approx_monthly_actives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 from tillmark.models.pca import Projection
 from tillmark.models.segmentation import CLUSTER_FEATURES, BehaviourSpace, Segmentation
 from tillmark.operators import rfm, segments
-from tillmark.plans.upstream import current_features
-from tillmark.sources.scratch import materialize
+from tillmark.plans.upstream import SEGMENTS, current_features
+from tillmark.sources.scratch import materialize, scratch_scope
 from tillmark.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
-SEGMENTS = "customer_segments"
 DEFAULT_CLUSTERS = 4
 
 
+@scratch_scope()
 def segment_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cluster all customers with the best-separating number of clusters, name the clusters and store it all."""
-    stored = save_segments(_scored_features(spark, data_dir), Store(spark, out_dir))
+    stored = save_segments(_scored_features(spark, data_dir, out_dir), Store(spark, out_dir))
     described = ["customer_id", "value_tier", "region", *segments.MEASURES, "is_churned", "rfm_score"]
     return stored.select(*described, "k", "cluster", "segment")
 
@@ -108,8 +108,8 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(current_features(spark, data_dir))
 
 
-def _scored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.with_scores(current_features(spark, data_dir))
+def _scored_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return rfm.with_scores(current_features(spark, data_dir, out_dir))
 
 
 def _space(spark: SparkSession, data_dir: str) -> BehaviourSpace:

@@ -1,30 +1,98 @@
-"""What a job that is run by itself has to derive from the raw tables first.
+"""The tables that a job starts from: read where they are stored, and derived from the raw ones only where not.
 
-Within a full run these tables are stored once by their stages, and nothing here is used.
+A job's input folder may be the output folder of earlier jobs. It then works on that folder's tables as they
+stand, deliveries included, and cleans nothing.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import features, panel
-from tillmark.operators.cleaning import clean, date_range
+from tillmark.operators.cleaning import NO_FENCES, apply_rules, clean, date_range
+from tillmark.sources import schemas
+from tillmark.sources.history import History
 from tillmark.sources.inputs import Inputs
 from tillmark.sources.scratch import materialize
+from tillmark.sources.store import Store
+from tillmark.streaming.customer_list import CustomerList
+from tillmark.streaming.customer_views import ChurnPanel
+from tillmark.streaming.lines import CleanLines
+
+CUSTOMERS = "customers"
+FEATURES = "customer_features"
+PANEL = "churn_panel"
+SEGMENTS = "customer_segments"
+
+
+@dataclass(frozen=True)
+class StoredTables:
+    """An output folder's tables, each in its refreshed form if it has one. A missing one fails by name."""
+
+    history: History
+
+    @classmethod
+    def find(cls, spark: SparkSession, data_dir: str) -> StoredTables | None:
+        """The tables of a folder that holds no raw line items but a stored history."""
+        found = None if Inputs(spark, data_dir).has_transactions() else History.find(Store(spark, data_dir))
+        return found and cls(found)
+
+    def transactions(self) -> DataFrame:
+        return CleanLines.following(self.history).transactions()
+
+    def customers(self) -> DataFrame:
+        updated = CustomerList(self.history.store)
+        if updated.table.is_started():
+            return updated.read().select(schemas.CUSTOMERS.names)
+        return self.history.store.read(CUSTOMERS, schemas.CUSTOMERS)
+
+    def features(self) -> DataFrame:
+        return self.latest_store(FEATURES).read(FEATURES, schemas.SCORED_FEATURES)
+
+    def panel(self) -> DataFrame:
+        extended = ChurnPanel(CleanLines.following(self.history))
+        if extended.table.is_started():
+            return extended.read().select(schemas.PANEL.names)
+        return self.history.store.read(PANEL, schemas.PANEL)
+
+    def latest_store(self, name: str) -> Store:
+        return self.history.live if self.history.live.has(name) else self.history.store
+
+
+def history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The clean transactions. Those stored in ``out_dir`` serve if they were made from the same raw files."""
+    if stored := StoredTables.find(spark, data_dir):
+        return stored.transactions()
+    raw = Inputs(spark, data_dir).transactions()
+    cleaned_before = out_dir and History.find(Store(spark, out_dir), made_from=raw)
+    return cleaned_before.transactions() if cleaned_before else clean(raw)
+
+
+def dated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that tell who bought when. That depends on neither repeats nor prices, which spares the costly part."""
+    stored = StoredTables.find(spark, data_dir)
+    return stored.transactions() if stored else apply_rules(Inputs(spark, data_dir).transactions(), NO_FENCES)
+
+
+def customer_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (StoredTables.find(spark, data_dir) or Inputs(spark, data_dir)).customers()
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean transactions."""
-    return clean(Inputs(spark, data_dir).transactions())
+def current_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Customer features as of the last day with a line, without scores."""
+    return features_and_date(history(spark, data_dir, out_dir), customer_list(spark, data_dir))[0]
 
 
-def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer features as of the last day of the history, without scores."""
-    transactions = history(spark, data_dir)
+def features_and_date(transactions: DataFrame, customers: DataFrame) -> tuple[DataFrame, date | None]:
     _, today = date_range(transactions)
-    return features.as_of(transactions, Inputs(spark, data_dir).customers(), today)
+    return features.as_of(transactions, customers, today), today
 
 
 def churn_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The churn panel, computed once for the many passes of a fit."""
-    return materialize(panel.over_history(history(spark, data_dir), Inputs(spark, data_dir).customers()))
+    """The stored churn panel, or else one that is computed once for the many passes of a fit."""
+    if stored := StoredTables.find(spark, data_dir):
+        return stored.panel()
+    return materialize(panel.over_history(history(spark, data_dir), customer_list(spark, data_dir)))

@@ -28,3 +28,14 @@ RUN_NAMED_ANALYSES = "\nUNION ALL\n".join(
     """
     for name, (sql, control) in _ANALYSES.items()
 )
+
+REGION_NET_REVENUE = f"SELECT region, sum(line_revenue) AS net_revenue FROM ({CLEAN_TRANSACTIONS}) GROUP BY region"
+_STATEMENTS = {name: sql for name, (sql, _) in _ANALYSES.items()} | {"region_net_revenue": REGION_NET_REVENUE}
+RUN_ANALYST_SQL_FILE = "\nUNION ALL\n".join(
+    f"""
+    SELECT '{name}' AS analysis, row_key, column_name, "value"
+    FROM (SELECT row_key, COLUMNS(* EXCLUDE row_key)::DOUBLE FROM ({sql}) AS cells (row_key))
+    UNPIVOT INCLUDE NULLS ("value" FOR column_name IN (COLUMNS(* EXCLUDE row_key)))
+    """
+    for name, sql in _STATEMENTS.items()
+)

@@ -1,82 +1,157 @@
-"""A Parquet table that grows by numbered batches, one folder each."""
+"""A Parquet table that grows by numbered batches, and merges their folders so that reading it stays cheap."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Sequence
+from itertools import islice
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillmark.errors import CheckFailed
 from tillmark.sources import filesystem, schemas
 from tillmark.sources.literals import literal_table
 from tillmark.sources.store import Store
 
 BATCH = "batch"
 NO_BATCH = -1
+MAX_FOLDERS = 8
+_FOLDER_NAME = re.compile(rf"{BATCH}=(\d+)|merged_(\d+)_(\d+)")
+_VERIFIED = "_VERIFIED"
+
+
+class _Folder(NamedTuple):
+    """The batches ``first`` through ``last``. A merged folder has each row's batch number as a column."""
+
+    first: int
+    last: int
+
+    @property
+    def is_merged(self) -> bool:
+        return self.first < self.last
+
+    @property
+    def name(self) -> str:
+        return f"merged_{self.first}_{self.last}" if self.is_merged else f"{BATCH}={self.last}"
 
 
 class BatchTable:
     """Readers see only committed batches, and writing a number again replaces that batch.
 
-    A job that stops midway therefore loses and doubles nothing when it repeats the batch.
+    A job that stops midway therefore loses and doubles nothing when it repeats the batch. In a table with a
+    ``key``, a batch's rows supersede all earlier rows of their keys.
     """
 
-    def __init__(self, store: Store, name: str, schema: StructType, partition_by: str | None = None):
+    def __init__(
+        self, store: Store, name: str, schema: StructType, partition_by: str | None = None, key: Sequence[str] = ()
+    ):
         self._store = store.within(name)
         self._schema = schema
         self._partition_by = partition_by
+        self._key = key
 
     def last(self) -> int:
         """The number of the newest committed batch, ``NO_BATCH`` before the first."""
-        return max(self._numbers(), default=NO_BATCH)
+        return next((folder.last for folder in self._folders()), NO_BATCH)
 
     def is_started(self) -> bool:
         return self.last() != NO_BATCH
 
     def write(self, number: int, rows: DataFrame) -> DataFrame:
-        return self._store.write(f"{BATCH}={number}", rows.select(self._schema.names), self._partition_by)
+        return self._write(_Folder(number, number), rows.select(self._schema.names))
 
     def append(self, rows: DataFrame) -> DataFrame:
         return self.write(self.last() + 1, rows)
 
     def read(self, after: int = NO_BATCH, through: int | None = None) -> DataFrame:
         """All rows of the batches in a range of numbers, by default of every batch."""
-        numbers = [n for n in self._numbers() if after < n and (through is None or n <= through)]
-        return self._scan(numbers).select(self._schema.names)
+        through = self.last() if through is None else through
+        folders = [folder for folder in self._folders() if after < folder.last and folder.first <= through]
+        return self._scan(folders).filter(F.col(BATCH).between(after + 1, through)).drop(BATCH)
 
     def newest(self) -> DataFrame:
         """The rows of the newest batch alone."""
-        return self._scan(self._numbers()[-1:]).select(self._schema.names)
+        return self._scan(list(islice(self._folders(), 1))).filter(F.col(BATCH) == self.last()).drop(BATCH)
+
+    def current(self, among: DataFrame | None = None, with_batch: bool = False) -> DataFrame:
+        """The rows that are not superseded. ``among`` limits them to the keys that occur in another table."""
+        folders = list(self._folders())
+        rows = self._scan(folders)
+        if among is not None:
+            wanted = among.select(*[F.col(name).alias(f"wanted_{name}") for name in self._key]).distinct()
+            rows = rows.join(wanted, [F.col(n).eqNullSafe(F.col(f"wanted_{n}")) for n in self._key], "left_semi")
+        if len(folders) > 1:
+            rows = self._without_superseded(rows)
+        return rows if with_batch else rows.drop(BATCH)
 
-    def current_partitions(self) -> DataFrame:
-        """For each value of the partition column, its rows in the newest batch that has any."""
-        rows, key = self._scan(self._numbers()), [self._partition_by, BATCH]
-        # One row per partition folder.
-        newest = rows.groupBy(self._partition_by).agg(F.max(BATCH).alias(BATCH))
-        return rows.join(F.broadcast(newest), key, "left_semi").select(self._schema.names)
+    def compact(self) -> None:
+        """Merge all batches into one folder."""
+        self._merge(list(self._folders()))
 
-    def current(self, *key: str, among: DataFrame | None = None) -> DataFrame:
-        """The table as upserts leave it: for each key, its rows in the newest batch that has any.
+    def compact_if_due(self, before: int | None = None) -> None:
+        """Make room for one more folder, by merging recent ones that end ``before`` a batch that may be repeated.
 
-        ``among`` limits it to the keys that occur in another table.
+        An older folder joins in only once the newer ones cover as many batches, and the oldest never does, so a
+        row is rewritten rarely. Call this before planning a batch: it can remove files that older plans read.
         """
-        numbers = self._numbers()
-        rows = self._scan(numbers)
-        if among is not None:
-            wanted = among.select(*[F.col(name).alias(f"wanted_{name}") for name in key]).distinct()
-            rows = rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in key], "left_semi")
-        if len(numbers) > 1:
-            newest_first = Window.partitionBy(*key).orderBy(F.desc(BATCH))
-            rows = rows.withColumn("age", F.rank().over(newest_first)).filter("age = 1")
-        return rows.select(self._schema.names)
-
-    def _numbers(self) -> list[int]:
-        names, prefix = filesystem.child_names(self._store.spark, self._store.folder), f"{BATCH}="
-        committed = [name for name in names if name.startswith(prefix) and self._store.has(name)]
-        return sorted(int(name.removeprefix(prefix)) for name in committed)
-
-    def _scan(self, numbers: list[int]) -> DataFrame:
+        folders = [folder for folder in self._folders() if before is None or folder.last < before]
+        if len(folders) >= MAX_FOLDERS:
+            chosen = folders[:2]
+            for older in folders[2:-1]:
+                if older.last - older.first > chosen[0].last - chosen[-1].first:
+                    break
+                chosen.append(older)
+            self._merge(chosen)
+
+    def _merge(self, folders: list[_Folder]) -> None:
+        """Readers switch to the merged folder only once it is verified, so a stop at any point loses nothing."""
+        if len(folders) < 2:
+            return
+        merged, rows = _Folder(folders[-1].first, folders[0].last), self._without_superseded(self._scan(folders))
+        stored = self._write(merged, rows.hint("rebalance", *filter(None, [self._partition_by])))
+        checksum = [F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))]
+        if stored.agg(*checksum).first() != rows.agg(*checksum).first():
+            raise CheckFailed(f"{self._store.path(merged.name)} differs from the batches that it should replace")
+        filesystem.touch(self._store.spark, self._seal(merged))
+        for folder in folders:
+            filesystem.remove_if_own(self._store.spark, self._store.path(folder.name))
+
+    def _write(self, folder: _Folder, rows: DataFrame) -> DataFrame:
+        filesystem.claim_if_new(self._store.spark, self._store.path(folder.name))
+        return self._store.write(folder.name, rows, self._partition_by)
+
+    def _seal(self, folder: _Folder) -> str:
+        return f"{self._store.path(folder.name)}/{_VERIFIED}"
+
+    def _folders(self) -> Iterator[_Folder]:
+        """The folders that make up the table, newest first. Those that a merged one replaces are not even probed."""
+        spark = self._store.spark
+        names = filter(None, map(_FOLDER_NAME.fullmatch, filesystem.child_names(spark, self._store.folder)))
+        listed = [_Folder(int(name[1] or name[2]), int(name[1] or name[3])) for name in names]
+        covered_from = float("inf")
+        for folder in sorted(listed, key=lambda folder: (-folder.last, folder.first)):
+            if folder.last >= covered_from:
+                continue
+            if filesystem.exists(spark, self._seal(folder)) if folder.is_merged else self._store.has(folder.name):
+                covered_from = folder.first
+                yield folder
+
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
         spark, schema = self._store.spark, schemas.columns(self._schema, **{BATCH: schemas.BIGINT})
-        if not numbers:
-            return literal_table(spark, [], schema)
-        folders = [self._store.path(f"{BATCH}={number}") for number in numbers]
-        return spark.read.schema(schema).option("basePath", self._store.folder).parquet(*folders)
+        rows = literal_table(spark, [], schema)
+        if singles := [self._store.path(folder.name) for folder in folders if not folder.is_merged]:
+            reader = spark.read.schema(schema).option("basePath", self._store.folder)
+            rows = reader.parquet(*singles).select(schema.names)
+        for folder in folders:
+            if folder.is_merged:
+                rows = rows.union(self._store.read(folder.name, schema))
+        return rows
+
+    def _without_superseded(self, rows: DataFrame) -> DataFrame:
+        if not self._key:
+            return rows
+        newest_first = Window.partitionBy(*self._key).orderBy(F.desc(BATCH))
+        return rows.withColumn("age", F.rank().over(newest_first)).filter("age = 1").drop("age")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tillmark.errors import SchemaMismatch
+from tillmark.sources.literals import literal_table
 from tillmark.sources.scratch import materialize
 
 # Inner quotes are doubled, and blanks are data.
@@ -18,17 +21,36 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 def write_csv(table: DataFrame, folder: str) -> DataFrame:
     """Write a CSV folder with headers and return a reader of it. Null is an empty field; empty text is ``""``."""
     table.write.mode("overwrite").options(**_DIALECT).csv(folder, lineSep="\n")
-    return read_csv(table.sparkSession, folder, table.schema, line_end="\n")
+    return _reader(table.sparkSession).csv(folder, table.schema, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str | None = None) -> DataFrame:
-    """Read well-formed CSV under a declared schema, failing on a wrong header or a broken record.
+def read_by_header(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+    """Read the declared columns of well-formed CSV files by their exact names, whatever each file's layout.
 
-    Any usual line end is accepted unless one is named, in which case the others may stand within fields.
+    A file that lacks a column fails at once, and a broken record when it is read.
     """
+    table = literal_table(spark, [], schema)
+    for header, files in _files_by_header(spark, path):
+        (names,) = csv.reader([header.removeprefix("\ufeff")])
+        if unclear := [name for name in schema.names if names.count(name) != 1]:
+            raise SchemaMismatch(f"{files[0]}: column {', '.join(unclear)} is missing from the header, or repeated")
+        layout = [schema[n] if n in schema.names else StructField(f"_{i}", StringType()) for i, n in enumerate(names)]
+        # Naming the line end keeps carriage returns within fields as they are.
+        line_end = None if header.endswith("\r") else "\n"
+        rows = _reader(spark).csv(path, StructType(layout), lineSep=line_end, multiLine=multi_line)
+        table = table.union(rows.filter(F.col("_metadata.file_path").isin(files)).select(schema.names))
+    return table
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
     # By default Spark reads "" as null too; naming a null text that never occurs keeps the two apart.
-    reader = spark.read.options(**_DIALECT, nullValue=uuid4().hex, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, schema, lineSep=line_end)
+    return spark.read.options(**_DIALECT, nullValue=uuid4().hex, mode="FAILFAST")
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
+    lines = text_blocks(spark.read, path).filter("block = 0").withColumn("serial", F.monotonically_increasing_id())
+    headers = lines.groupBy("file_path").agg(F.min_by("line_text", "serial").alias("header"))
+    return sorted(headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path"))).collect())
 
 
 def text_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -36,6 +41,35 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
 
 
+def signature(spark: SparkSession, uris: Iterable[str]) -> str:
+    """A digest that changes when a file is added to these, left out or written again."""
+    digest = hashlib.sha256()
+    for uri in sorted(uris):
+        filesystem, location = _resolve(spark, unquote(uri))
+        status = filesystem.getFileStatus(location)
+        digest.update(f"{uri} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    filesystem, location = _resolve(spark, path)
+    filesystem.create(location).close()
+
+
+def claim_if_new(spark: SparkSession, folder: str) -> None:
+    """Note that this run is about to make the folder, unless it is there already."""
+    if not exists(spark, folder):
+        _own_folders.add(folder)
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run made. Any other is left where it is."""
+    if folder in _own_folders:
+        _own_folders.remove(folder)
+        filesystem, location = _resolve(spark, folder)
+        filesystem.delete(location, True)
+
+
 class TemporaryFolder:
     """A folder that goes away when it is released, or else when the application ends.
 

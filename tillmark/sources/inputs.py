@@ -12,10 +12,17 @@ from tillmark.sources import csv_files, filesystem, schemas
 
 @dataclass(frozen=True)
 class Inputs:
-    """Each table is ``<name>.parquet`` or else ``<name>.csv``, as a single file or a folder of parts."""
+    """Each table is ``<name>.parquet`` or else ``<name>.csv``, as a single file or a folder of parts.
+
+    Columns are matched by name. ``multi_line`` allows line breaks within CSV fields, but a file is then one task.
+    """
 
     spark: SparkSession
     folder: str
+    multi_line: bool = False
+
+    def has_transactions(self) -> bool:
+        return self._find("transactions_raw") is not None
 
     def transactions(self) -> DataFrame:
         """Line items as exported, with repeats and typing errors."""
@@ -51,12 +58,14 @@ class Inputs:
     def _table(self, name: str, schema: StructType) -> DataFrame:
         path = self._locate(name)
         if path.endswith(".csv"):
-            return csv_files.read_csv(self.spark, path, schema)
+            return csv_files.read_by_header(self.spark, path, schema, self.multi_line)
         return schemas.conform(self.spark.read.parquet(path), schema, name)
 
     def _locate(self, name: str) -> str:
-        for extension in ("parquet", "csv"):
-            path = f"{self.folder}/{name}.{extension}"
-            if filesystem.exists(self.spark, path):
-                return path
+        if path := self._find(name):
+            return path
         raise FileNotFoundError(f"{self.folder} holds neither {name}.parquet nor {name}.csv")
+
+    def _find(self, name: str) -> str | None:
+        paths = [f"{self.folder}/{name}.{extension}" for extension in ("parquet", "csv")]
+        return next((path for path in paths if filesystem.exists(self.spark, path)), None)

@@ -24,6 +24,8 @@ class CsvLoader:
 
     def absorb(self, lines: DataFrame, batch: int) -> None:
         """Load one numbered batch of lines; doing so again changes nothing. The log is written last."""
+        for table in (self.loaded, self.quarantine, self._log):
+            table.compact_if_due(before=batch)
         classified = exports.classify_lines(lines).persist()
         parts = {self.loaded: exports.valid_lines(classified), self.quarantine: exports.rejected_lines(classified)}
         try:

@@ -16,7 +16,7 @@ class CustomerList:
     """The first batch is the original list; each later one holds the records that some updates replaced."""
 
     def __init__(self, store: Store):
-        self.table = BatchTable(store, "customers", _STORED)
+        self.table = BatchTable(store, "customer_versions", _STORED, key=["customer_id"])
 
     def start(self, customers: DataFrame) -> None:
         """Store the original list, unless that has been done before."""
@@ -26,13 +26,14 @@ class CustomerList:
 
     def upsert(self, updates: DataFrame) -> None:
         """Take each customer's latest update, by time and then id, if it is later than the stored record."""
+        self.table.compact_if_due()
         version, record = F.struct("updated_at", "update_id"), F.struct(*schemas.CUSTOMER_UPDATES.names)
         latest = updates.groupBy("customer_id").agg(F.max_by(record, version).alias("record")).select("record.*")
         stored = (
             self.table.read()
             .join(updates.select("customer_id").distinct(), "customer_id", "left_semi")
             .groupBy("customer_id")
-            .agg(F.max(version).alias("stored_version"), F.max(F.col("origin") == "kept").alias("was_listed"))
+            .agg(F.max(version).alias("stored_version"), F.max(F.col("origin") != "inserted").alias("was_listed"))
         )
         # Nulls sort first within a struct, so every update is later than an original record.
         is_later = F.isnull("stored_version") | (version > F.col("stored_version"))
@@ -41,4 +42,4 @@ class CustomerList:
 
     def read(self) -> DataFrame:
         """The current records, with when each last changed and whether it was kept, updated or inserted."""
-        return self.table.current("customer_id").drop("update_id")
+        return self.table.current().drop("update_id")

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillmark.functions.dates import date_literal
 from tillmark.models.churn import ChurnModel
 from tillmark.models.segmentation import CLUSTER_FEATURES, BehaviourSpace, SegmentModel
 from tillmark.operators import activity, features, panel
+from tillmark.operators.cleaning import date_range
 from tillmark.operators.joins import thinned
 from tillmark.operators.panel import PREDICTION_DAYS, Snapshots
 from tillmark.sources import schemas
-from tillmark.sources.batches import NO_BATCH
+from tillmark.sources.batches import BATCH, NO_BATCH
 from tillmark.sources.literals import literal_table
 from tillmark.sources.schemas import BIGINT, DATE, DOUBLE, INT, STRING, columns
 from tillmark.streaming.lines import CleanLines, Increment, LineView
@@ -27,7 +29,7 @@ class FirstCategories(LineView):
 
     name = "first_categories"
     schema = columns(customer_id=STRING, category=STRING, day=DATE)
-    key = ("customer_id", "category")
+    pair = ("customer_id", "category")
 
     def changes(self, increment: Increment) -> DataFrame:
         return activity.first_purchases(increment.added, "category")
@@ -37,11 +39,11 @@ class FirstCategories(LineView):
 
     def fresh_and_known(self, increment: Increment) -> tuple[DataFrame, DataFrame]:
         """The first purchases among the added lines, and the earlier ones that they may meet."""
-        known = thinned(self.table.read(through=increment.seen), increment.added, self.key, increment.rows)
-        return self._earliest(self.table.read(after=increment.seen)), self._earliest(known)
+        known = thinned(self.table.read(through=increment.seen), increment.added, self.pair, increment.rows)
+        return self._earliest(self.table.read(increment.seen, increment.through)), self._earliest(known)
 
     def _earliest(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.key).agg(F.min("day").alias("day"))
+        return rows.groupBy(*self.pair).agg(F.min("day").alias("day"))
 
 
 class Activity(LineView):
@@ -54,9 +56,8 @@ class Activity(LineView):
         super().__init__(lines)
         self._categories = FirstCategories(lines)
 
-    def catch_up(self) -> None:
-        self._categories.catch_up()
-        super().catch_up()
+    def sources(self) -> list[LineView]:
+        return [self._categories]
 
     def changes(self, increment: Increment) -> DataFrame:
         orders = [activity.first_purchases(rows, "order_id") for rows in (increment.added, increment.same_orders())]
@@ -73,123 +74,138 @@ class Activity(LineView):
         """The first and the last day with any line, in a range of batches."""
         return tuple(self.table.read(after, through).agg(F.min("day"), F.max("day")).first())
 
-    def current_features(self, customers: DataFrame) -> tuple[DataFrame, date | None]:
-        """Every customer's features as of the latest day with a line, and that day."""
-        _, today = self.date_range()
-        return features.as_of_from_activity(self.read(), customers, today), today
-
-
-class ActivityView(LineView):
-    """A view that is computed from the activity, which it brings up to date first."""
-
-    def __init__(self, lines: CleanLines):
-        super().__init__(lines)
-        self.activity = Activity(lines)
-
-    def catch_up(self) -> None:
-        self.activity.catch_up()
-        super().catch_up()
 
+class CustomerTotals(LineView):
+    """Each customer's totals, and the spend of their last 30 days by day: all that their features need.
 
-class CustomerRfm(ActivityView):
-    """Every buyer's purchase dates, orders, spend and returns."""
+    A batch reads and writes only the rows of its own customers. ``read`` gives the buyers' RFM figures.
+    """
 
-    name = "customer_rfm"
+    name = "customer_totals"
     schema = columns(
         customer_id=STRING,
         first_purchase=DATE,
         last_purchase=DATE,
-        last_active=DATE,
         frequency=BIGINT,
         monetary=DOUBLE,
+        n_categories=BIGINT,
+        n_line_items=BIGINT,
         n_returns=BIGINT,
+        last_active=DATE,
+        recent=ArrayType(columns(day=DATE, spend=DOUBLE)),
     )
+    key = ("customer_id",)
+
+    def __init__(self, lines: CleanLines):
+        super().__init__(lines)
+        self._activity = Activity(lines)
+
+    def sources(self) -> list[LineView]:
+        return [self._activity]
 
     def changes(self, increment: Increment) -> DataFrame:
-        """The stored totals of the customers with new activity, plus the totals of that activity."""
-        new_activity = self.activity.table.read(after=increment.seen)
-        gains = activity.totals(new_activity, F.max("day").alias("last_active")).select(self.schema.names)
-        stored = self.table.current("customer_id", among=new_activity)
-        return gains.union(stored).groupBy("customer_id").agg(
-            F.min("first_purchase").alias("first_purchase"),
-            *[F.max(name).alias(name) for name in ("last_purchase", "last_active")],
-            *[F.sum(name).alias(name) for name in ("frequency", "monetary", "n_returns")],
+        days = self._activity.table.read(increment.seen, increment.through)
+        spends = F.collect_list(F.struct("day", "spend"))
+        gains = activity.totals(days, F.max("day").alias("last_active"), spends.alias("recent"))
+        totals = activity.added_up(
+            gains.unionByName(self.table.current(among=days)),
+            F.max("last_active").alias("last_active"),
+            F.flatten(F.collect_list("recent")).alias("recent"),
         )
+        last_days = f"filter(array_distinct(recent.day), day -> datediff(last_active, day) < {activity.RECENT_DAYS})"
+        spend = "aggregate(recent, 0D, (total, entry) -> total + if(entry.day = day, entry.spend, 0))"
+        by_day = f"transform(sort_array({last_days}), day -> named_struct('day', day, 'spend', {spend}))"
+        return totals.withColumn("recent", F.expr(by_day))
 
     def read(self) -> DataFrame:
         """Recency moves for everyone with each new day, so it is worked out here rather than stored."""
-        today = self.table.read().agg(F.max("last_active")).scalar()
-        buyers = self.table.current("customer_id").filter("frequency > 0")
-        return buyers.select(
-            "customer_id",
-            "first_purchase",
-            "last_purchase",
-            F.datediff(today, "last_purchase").alias("recency_days"),
-            "frequency",
-            "monetary",
-            "n_returns",
-        )
+        recency = F.datediff(date_literal(self._today()), "last_purchase").alias("recency_days")
+        buyers = self.table.current().filter("frequency > 0")
+        return buyers.select("customer_id", "first_purchase", "last_purchase", recency, "frequency", "monetary", "n_returns")
+
+    def current_features(self, customers: DataFrame) -> tuple[DataFrame, date | None]:
+        """Every customer's features as of the latest day with a line, and that day."""
+        today, totals = self._today(), customers.join(self.table.current(), "customer_id", "left")
+        return features.from_running_totals(totals, date_literal(today)), today
 
+    def _today(self) -> date | None:
+        return self.table.read().agg(F.max("last_active")).first()[0]
 
-class ChurnScores(ActivityView):
+
+class ChurnScores(LineView):
     """The churn risk of each buyer with delivered lines, as of their own latest line."""
 
     name = "churn_scores"
     schema = columns(customer_id=STRING, as_of=DATE, frequency=BIGINT, monetary=DOUBLE, probability=DOUBLE)
+    key = ("customer_id",)
 
     def __init__(self, lines: CleanLines, customers: DataFrame, model: ChurnModel):
         super().__init__(lines)
-        self._customers, self._model = customers, model
+        self._totals, self._customers, self._model = CustomerTotals(lines), customers, model
+
+    def sources(self) -> list[LineView]:
+        return [self._totals]
 
     def changes(self, increment: Increment) -> DataFrame:
-        delivered_to = increment.added.filter("first_received_at IS NOT NULL").select("customer_id").distinct()
-        entries = self.activity.read().join(delivered_to, "customer_id", "left_semi")
-        return self._model.score(features.at_last_activity(entries, self._customers).filter("frequency > 0"))
+        buyers = self._totals.table.current(among=increment.added.filter("first_received_at IS NOT NULL"))
+        listed = buyers.filter("frequency > 0").join(self._customers, "customer_id")
+        return self._model.score(features.from_running_totals(listed, F.col("last_active"), "as_of"))
 
     def read(self) -> DataFrame:
-        return self.table.current("customer_id")
+        return self.table.current()
 
 
-class ChurnPanel(ActivityView):
-    """The churn panel. A batch holds whole snapshots: the new ones, and those that late lines can reach."""
+class ChurnPanel(LineView):
+    """The churn panel. A batch holds the new snapshots, and of older ones only the rows that its lines can change.
+
+    The customer list is needed only to bring it up to date.
+    """
 
     name = "churn_panel"
     schema = columns(schemas.PANEL, previous_future_churn=INT)
     partition_by = "t0"
+    key = ("t0", "customer_id")
 
-    def __init__(self, lines: CleanLines, customers: DataFrame):
+    def __init__(self, lines: CleanLines, customers: DataFrame | None = None):
         super().__init__(lines)
-        self._customers = customers
+        self._activity, self._customers = Activity(lines), customers
+
+    def sources(self) -> list[LineView]:
+        return [self._activity]
 
     def changes(self, increment: Increment) -> DataFrame:
+        days, snapshots = self._activity.table.read(through=increment.through), self._snapshots(increment.through)
         if increment.is_first:
-            rows = self._rows(self._snapshots()).withColumn("previous_future_churn", F.col("future_churn"))
-        elif (reached := self._reached_by(increment)).count:
-            replaced = self.table.current_partitions().filter(F.col("t0") >= reached.first)
-            labels = replaced.selectExpr("t0", "customer_id", "future_churn AS previous_future_churn")
-            rows = self._rows(reached).join(labels, ["t0", "customer_id"], "left")
-        else:
-            rows = literal_table(self.lines.store.spark, [], self.schema)
-        return rows.hint("rebalance", "t0")
+            rows = panel.build_from_activity(days, self._customers, snapshots)
+            return rows.withColumn("previous_future_churn", F.col("future_churn")).hint("rebalance", "t0")
+
+        stored = self._snapshots(increment.seen)
+        # A line older than the whole history shifts every snapshot date, so that all are new.
+        stored = replace(snapshots, count=stored.count if stored.first == snapshots.first else 0)
+        first_added, _ = self._activity.date_range(increment.seen, increment.through)
+        reached, new = stored.since(first_added - timedelta(PREDICTION_DAYS)), snapshots.without_first(stored.count)
+        rows = literal_table(days.sparkSession, [], schemas.PANEL)
+        if reached.count:
+            of_touched = thinned(days, increment.added, ["customer_id"], increment.rows)
+            rows = rows.union(panel.build_from_activity(of_touched, self._customers, reached))
+        if new.count:
+            rows = rows.union(panel.build_from_activity(days, self._customers, new))
+        replaced = self.table.current().filter(F.col("t0").isin(reached.dates() + new.dates()))
+        labels = replaced.selectExpr("t0", "customer_id", "future_churn AS previous_future_churn")
+        return rows.join(labels, list(self.key), "left").hint("rebalance", "t0")
 
     def read(self) -> DataFrame:
-        # A line older than the whole history shifts every snapshot date, and retires the old dates.
-        return self.table.current_partitions().filter(F.col("t0").isin(self._snapshots().dates()))
-
-    def _reached_by(self, increment: Increment) -> Snapshots:
-        """The snapshots whose label window ends on or after an added line, or after the old end of the history."""
-        first_added, _ = self.activity.date_range(after=increment.seen)
-        _, old_end = self.activity.date_range(through=increment.seen)
-        return self._snapshots().since(min(first_added, old_end + timedelta(1)) - timedelta(PREDICTION_DAYS))
-
-    def _snapshots(self) -> Snapshots:
-        return Snapshots.spanning(*self.activity.date_range())
+        """``previous_future_churn`` is the label before the latest batch, which for most rows is the same."""
+        latest = self.table.last()
+        rows = self.table.current(with_batch=True).filter(F.col("t0").isin(self._snapshots(latest).dates()))
+        previous = F.when(F.col(BATCH) == latest, F.col("previous_future_churn")).otherwise(F.col("future_churn"))
+        return rows.withColumn("previous_future_churn", previous).drop(BATCH)
 
-    def _rows(self, snapshots: Snapshots) -> DataFrame:
-        return panel.build_from_activity(self.activity.read(), self._customers, snapshots)
+    def _snapshots(self, through: int) -> Snapshots:
+        return Snapshots.spanning(*self._activity.date_range(through=through))
 
 
-class SegmentCentres(ActivityView):
+class SegmentCentres(LineView):
     """Segment centres that take one k-means step per batch, from where they stood.
 
     Every customer takes part in a step, since those who stay away drift too. Clusters keep their numbers
@@ -209,7 +225,10 @@ class SegmentCentres(ActivityView):
 
     def __init__(self, lines: CleanLines, customers: DataFrame, model: SegmentModel):
         super().__init__(lines)
-        self._customers, self._model = customers, model
+        self._totals, self._customers, self._model = CustomerTotals(lines), customers, model
+
+    def sources(self) -> list[LineView]:
+        return [self._totals]
 
     def model(self) -> SegmentModel:
         """The saved model with its centres where they stand now."""
@@ -218,7 +237,12 @@ class SegmentCentres(ActivityView):
 
     def changes(self, increment: Increment) -> DataFrame:
         model = self.model()
-        current, today = self.activity.current_features(self._customers)
+        if increment.is_first:
+            # The totals are shared with other views, and may have moved on from the history already.
+            _, today = date_range(increment.added)
+            current = features.as_of(increment.added, self._customers, today)
+        else:
+            current, today = self._totals.current_features(self._customers)
         points = BehaviourSpace.of(current, model.scaling).points
         mean = F.array(*[F.avg(axis) for axis in points.axes])
         members = points.table.groupBy(points.nearest(model.means)).agg(F.count("*"), mean)

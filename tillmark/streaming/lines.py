@@ -3,79 +3,108 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import asdict, dataclass
-from functools import cached_property
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmark.functions.dates import month_label
-from tillmark.operators.cleaning import LINE_COLUMNS, Cleaning, PriceCensus, PriceFences, apply_rules
+from tillmark.operators.cleaning import LINE_COLUMNS, PriceFences
 from tillmark.operators.joins import thinned
 from tillmark.sources import schemas
 from tillmark.sources.batches import NO_BATCH, BatchTable
-from tillmark.sources.scratch import scratch_scope
+from tillmark.sources.history import IDENTITY, MONTH, STORED, History, as_stored
 from tillmark.sources.store import Store
 
-# Cleaning changes these columns, so their raw values are kept to recognise a line that comes again.
-_CHANGED = ("category", "quantity", "unit_price", "region")
-_IDENTITY = [f"raw_{name}" if name in _CHANGED else name for name in LINE_COLUMNS]
-
+HISTORY_BATCH = 0
 SCHEMA = schemas.columns(schemas.TRANSACTIONS, first_received_at=schemas.TIMESTAMP)
-_STORED = schemas.columns(SCHEMA, **{f"raw_{name}": schemas.RAW_LINES[name].dataType for name in _CHANGED})
-_FENCES = schemas.columns(q1=schemas.DOUBLE, q3=schemas.DOUBLE)
+# A row with `corrects` is no further line: it replaces that arrival time of a stored line by an earlier one.
+_DELIVERED = schemas.columns(STORED, first_received_at=schemas.TIMESTAMP, corrects=schemas.TIMESTAMP)
 
 
 class CleanLines:
-    """The first batch is the history and each later batch holds the lines that one delivery added."""
+    """Batches of the lines that each delivery added, after a stored history that counts as the first batch.
 
-    def __init__(self, store: Store):
-        self.store = store
-        self.table = BatchTable(store, "transactions", _STORED, partition_by="order_year_month")
+    The fences are those of the history. They never move, so stored rows never change.
+    """
 
-    def start(self, history: DataFrame, keep_history: bool = True) -> None:
-        """Fix the price fences from the raw history and store its lines, unless that has been done before."""
-        if self.store.has("price_fences") and (self.table.is_started() or not keep_history):
-            return
-        with scratch_scope():
-            cleaning = Cleaning.of(history) if keep_history else PriceCensus.of(history)
-            self.store.write_document("price_fences", asdict(cleaning.fences), _FENCES)
-            if keep_history:
-                self._append(cleaning.lines.withColumn("first_received_at", F.lit(None).cast(schemas.TIMESTAMP)))
+    def __init__(self, store: Store, fences: PriceFences, history: History | None = None):
+        self.store, self.fences, self.history = store, fences, history
+        self.table = BatchTable(store, "transactions", _DELIVERED, partition_by=MONTH)
 
-    @cached_property
-    def fences(self) -> PriceFences:
-        """The fences of the history. They never move, so stored rows never change."""
-        return PriceFences(**self.store.read_document("price_fences", _FENCES))
+    @classmethod
+    def following(cls, history: History) -> CleanLines:
+        return cls(history.live, history.fences, history)
+
+    def last(self) -> int:
+        return max(self.table.last(), HISTORY_BATCH if self.history else NO_BATCH)
 
     def merge(self, delivery: DataFrame) -> None:
-        """Add the delivered lines that are not stored yet. Only the months that they fall into are read."""
+        """Add the delivered lines that are not stored yet, and note those that arrived earlier than was known.
+
+        Only the months that they fall into are read.
+        """
         months = dict(delivery.groupBy(month_label("order_date")).count().collect())
         if not months:
             return
-        in_months = self.table.read().filter(F.col("order_year_month").isin(*months))
-        stored = thinned(in_months, delivery, ["order_id"], sum(months.values()))
-        known = stored.select(_IDENTITY).toDF(*[f"known_{name}" for name in LINE_COLUMNS])
-        arrived = delivery.groupBy(LINE_COLUMNS).agg(F.min("received_at").alias("first_received_at"))
-        is_known = [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in LINE_COLUMNS]
-        self._append(arrived.join(known, is_known, "left_anti"))
+        self.table.compact_if_due()
+        stored = thinned(self._rows().filter(F.col(MONTH).isin(*months)), delivery, ["order_id"], sum(months.values()))
+        known = stored.select(*IDENTITY, "first_received_at", F.lit(True)).toDF(*LINE_COLUMNS, "corrects", "is_known")
+        news = (
+            delivery.select(*LINE_COLUMNS, F.col("received_at").alias("first_received_at"))
+            .unionByName(known, allowMissingColumns=True)
+            .groupBy(LINE_COLUMNS)
+            .agg(*[F.min(name).alias(name) for name in ("first_received_at", "corrects", "is_known")])
+            .filter("is_known IS NULL OR first_received_at < corrects")
+        )
+        self.table.write(self.last() + 1, as_stored(news, self.fences))
+
+    def transactions(self) -> DataFrame:
+        return self._rows().filter("corrects IS NULL").select(schemas.TRANSACTIONS.names)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(SCHEMA.names)
+        """The transactions, each with its earliest arrival; null for those of the history."""
+        lines, corrections = self._rows().filter("corrects IS NULL"), self.table.read().filter("corrects IS NOT NULL")
+        if not corrections.isEmpty():
+            identity = F.struct(*IDENTITY)
+            earliest = corrections.groupBy(identity.alias("line")).agg(F.min("first_received_at").alias("earliest"))
+            lines = lines.join(earliest, identity == F.col("line"), "left")
+            lines = lines.withColumn("first_received_at", F.least("first_received_at", "earliest"))
+        return lines.select(SCHEMA.names)
+
+    def increment(self, seen: int, through: int) -> Increment:
+        fresh, earlier = self._rows(seen, through), self._rows(through=seen)
+        lines = [rows.filter("corrects IS NULL").select(SCHEMA.names) for rows in (fresh, earlier)]
+        return Increment(seen, through, *lines, fresh.filter("corrects IS NOT NULL").select(*SCHEMA.names, "corrects"))
+
+    def _rows(self, after: int = NO_BATCH, through: int | None = None) -> DataFrame:
+        delivered = self.table.read(after, through)
+        if self.history and after == NO_BATCH and through != NO_BATCH:
+            return delivered.unionByName(self._history_rows, allowMissingColumns=True)
+        return delivered
 
-    def _append(self, lines: DataFrame) -> None:
-        added = {f"raw_{name}": F.col(name) for name in _CHANGED} | {"order_year_month": month_label("order_date")}
-        self.table.append(apply_rules(lines.withColumns(added).hint("rebalance", "order_year_month"), self.fences))
+    @cached_property
+    def _history_rows(self) -> DataFrame:
+        return self.history.with_raw_values()
 
 
 @dataclass(frozen=True)
 class Increment:
-    """The lines ``added`` after batch number ``seen``, and the ``earlier`` lines up to it."""
+    """The lines ``added`` after batch ``seen`` and ``through`` another, the ``earlier`` ones, and ``corrections``."""
 
     seen: int
+    through: int
     added: DataFrame
     earlier: DataFrame
+    corrections: DataFrame
+
+    def arrivals(self) -> DataFrame:
+        """Lines with a ``sign``: 1 under an arrival time that now holds, and -1 under one that no longer does."""
+        withdrawn = self.corrections.withColumn("first_received_at", F.col("corrects"))
+        signed = [(self.added, 1), (self.corrections, 1), (withdrawn, -1)]
+        return reduce(DataFrame.union, [rows.select(*SCHEMA.names, F.lit(sign).alias("sign")) for rows, sign in signed])
 
     @property
     def is_first(self) -> bool:
@@ -118,19 +147,30 @@ class LineView(ABC):
     name: str
     schema: StructType
     partition_by: str | None = None
+    key: tuple[str, ...] = ()
+    follows_arrivals = False
 
     def __init__(self, lines: CleanLines):
         self.lines = lines
-        self.table = BatchTable(lines.store, self.name, self.schema, self.partition_by)
-
-    def catch_up(self) -> None:
-        source = self.lines.table
-        seen, newest = self.table.last(), source.last()
-        if seen == newest:
+        self.table = BatchTable(lines.store, self.name, self.schema, self.partition_by, self.key)
+
+    def catch_up(self, through: int | None = None) -> None:
+        """The history is always taken in by itself, since changes are reported against it."""
+        through = self.lines.last() if through is None else through
+        if self.lines.history and through > HISTORY_BATCH and not self.table.is_started():
+            self.catch_up(HISTORY_BATCH)
+        if (seen := self.table.last()) >= through:
             return
-        increment = Increment(seen, source.read(after=seen, through=newest), source.read(through=seen))
-        if increment.rows:
-            self.table.write(newest, self.changes(increment))
+        for source in self.sources():
+            source.catch_up(through)
+        increment = self.lines.increment(seen, through)
+        if increment.rows or (self.follows_arrivals and not increment.corrections.isEmpty()):
+            self.table.compact_if_due()
+            self.table.write(through, self.changes(increment))
+
+    def sources(self) -> list[LineView]:
+        """The views that this one is computed from."""
+        return []
 
     @abstractmethod
     def changes(self, increment: Increment) -> DataFrame:

@@ -26,21 +26,24 @@ class SpellTable:
     def __init__(self, store: Store):
         self._visits = BatchTable(store, "order_days", _VISITS)
         self._steps = BatchTable(store, "order_steps", _STEPS)
-        self._spells = BatchTable(store, "spells", _SPELLS)
+        self._spells = BatchTable(store, "spells", _SPELLS, key=["customer_id"])
 
     def absorb(self, raw: DataFrame, batch: int) -> None:
         """Take in one numbered batch; doing so again changes nothing."""
+        for table in (self._visits, self._steps, self._spells):
+            table.compact_if_due(before=batch)
         visits = raw.withColumn("is_return", F.col("quantity") < 0).select(_VISITS.names).distinct()
         added = self._visits.write(batch, visits)
         changes = self._steps.write(batch, self._changed_steps(added, self._visits.read(through=batch - 1)))
         touched = changes.select("customer_id").distinct()
-        steps = self._steps.read(through=batch).join(touched, "customer_id", "left_semi")
+        likely = thinned(self._steps.read(through=batch), changes, ["customer_id"], changes.count())
+        steps = likely.join(touched, "customer_id", "left_semi")
         self._spells.write(batch, activity_spells(summed_steps(steps)))
 
     def read(self) -> DataFrame:
         """Whether a spell has lapsed depends on the latest date seen, so it is worked out here."""
         quiet_days = F.datediff(latest_date(self._visits.read()), "spell_end")
-        return self._spells.current("customer_id").withColumn("has_lapsed", quiet_days > CHURN_DAYS)
+        return self._spells.current().withColumn("has_lapsed", quiet_days > CHURN_DAYS)
 
     @staticmethod
     def _changed_steps(added: DataFrame, earlier: DataFrame) -> DataFrame:
