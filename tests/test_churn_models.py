@@ -71,7 +71,10 @@ def test_full_size_ensembles_rank_held_out_churners(spark, medium_shop, job):
 def test_a_forest_is_the_same_model_for_any_number_of_rows(panel, split):
     training = TrainingSet.of(panel, split.val)
     small, large = (RandomForest(100, 2).fit(replace(training, rows=rows)) for rows in (10**4, 10**8))
-    settings = [[{p.name: v for p, v in grove.extractParamMap().items()} for grove in forest] for forest in (small, large)]
+    settings = [
+        [{parameter.name: value for parameter, value in grove.extractParamMap().items()} for grove in forest]
+        for forest in (small, large)
+    ]
     assert settings[0] == settings[1]
     assert [(grove["numTrees"], grove["minInstancesPerNode"]) for grove in settings[1]] == [(50, 1)] * 2
 
@@ -86,7 +89,8 @@ def test_a_panel_with_very_many_regions_fits_and_scores(panel, split):
     wide = panel.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(12)))).withColumn("region", region)
     model = churn.fit_before_test(wide, churn.LOGISTIC_REGRESSION)
     scored = model.score(split.test.of(wide).filter("copy = 1")).toPandas()
-    assert len(model.encoding.labels["region"]) > 19_500 and pairwise_auc(scored.probability, scored.future_churn) > 0.68
+    assert len(model.encoding.labels["region"]) > 19_500
+    assert pairwise_auc(scored.probability, scored.future_churn) > 0.68
 
 
 def test_logistic_regression_reaches_the_exact_minimum(spark, medium_shop, panel, split):

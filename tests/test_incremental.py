@@ -120,7 +120,8 @@ def test_landing_files_in_reverse_order_give_the_earliest_arrivals(spark, tmp_pa
         path = tmp_path / "landing" / f"{part}.parquet"
         write_parquet(path, [feed[-1 - part], *arrivals[part * third :][:third]], schemas.FEED)
         os.utime(path, (1.7e9 + part,) * 2)
-    daily = streams.stream_daily_revenue(spark, data_dir, str(out), Landing(str(tmp_path / "landing"), files_per_batch=1))
+    landing = Landing(str(tmp_path / "landing"), files_per_batch=1)
+    daily = streams.stream_daily_revenue(spark, data_dir, str(out), landing)
     lines = CleanLines(Store(spark, str(out / "stream_daily_revenue")), NO_FENCES)
     assert_same_table(daily, run_sql(data_dir, streams_sql.STREAM_DAILY_REVENUE))
     assert_same_table(lines.read(), run_sql(data_dir, streams_sql.STREAM_CLEAN_LINES))

@@ -8,7 +8,18 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_table, by_key, file_times, line, run_sql, write_inputs
 from tillmark.errors import MissingOutput, StageFailed
 from tillmark.operators.cleaning import Cleaning
-from tillmark.plans import churn, cleaning, customers, refresh, refresh_sql, reports, revenue, segments, streams, streams_sql
+from tillmark.plans import (
+    churn,
+    cleaning,
+    customers,
+    refresh,
+    refresh_sql,
+    reports,
+    revenue,
+    segments,
+    streams,
+    streams_sql,
+)
 from tillmark.plans.upstream import history
 from tillmark.sources import scratch
 from tillmark.sources.store import Store
@@ -46,7 +57,8 @@ def test_changes_are_reported_against_the_history_alone(spark, odd_data, store,
 def test_previous_segments_are_the_saved_ones(spark, odd_data, store, nothing_is_redone):
     found = refresh.assign_saved_segments(spark, odd_data, store.folder).filter("NOT is_new")
     still_listed = run_sql(odd_data, refresh_sql.REFRESH_CUSTOMER_FEATURES)["customer_id"].to_pylist()
-    saved = store.read(segments.SEGMENTS).select("customer_id", "segment").filter(F.col("customer_id").isin(still_listed))
+    saved = store.read(segments.SEGMENTS).select("customer_id", "segment")
+    saved = saved.filter(F.col("customer_id").isin(still_listed))
     assert_same_table(found.selectExpr("customer_id", "previous_segment AS segment"), saved)
 
 

@@ -44,8 +44,8 @@ def test_a_sql_file_runs_as_a_named_analysis(spark, data_dir, tmp_path):
 
 
 def test_a_file_of_statements_runs_as_written_and_names_a_failing_one(spark, data_dir, tmp_path):
-    text = "notes\n-- name: two words\nskipped\n-- name:  units \n-- why\nSELECT customer_id, sum(quantity) AS n, 'x' AS t\n"
-    text += "FROM transactions GROUP BY 1; -- done\n"
+    text = "notes\n-- name: two words\nskipped\n-- name:  units \n-- why\n"
+    text += "SELECT customer_id, sum(quantity) AS n, 'x' AS t\nFROM transactions GROUP BY 1; -- done\n"
     path = tmp_path / "mine.sql"
     path.write_text(text)
     cells = warehouse.run_analyst_sql_file(spark, data_dir, str(tmp_path / "out"), str(path))

@@ -9,6 +9,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,23 +77,24 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes ``(spark, data_dir)``, by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
         if _parameters(job)[:2] == ["spark", "data_dir"]
     }
 
 
-def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(prog="tillmark", description="Retail analytics jobs on Spark.")
+def parse(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.Namespace:
+    parser = argparse.ArgumentParser(prog="tillmark", description="Data jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.set_defaults(function=job)
         command.add_argument("--input", required=True, help="folder of the raw tables, or an earlier output folder")
         command.add_argument("--output", help="folder for the results; without it nothing is kept")
         command.add_argument("--csv", action="store_true", help="also store the result as <output>/<job>_csv")
@@ -110,7 +112,7 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job. One that stores nothing by itself has its result stored under its name."""
-    job = jobs()[arguments.job]
+    job = arguments.function
     options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
     if "landing" in options:
         options["landing"] = Landing(arguments.landing, arguments.poll_interval)
@@ -124,8 +126,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return result
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = parse(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    arguments = parse(argv, modules)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillmark").setLevel(logging.INFO)
     is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ

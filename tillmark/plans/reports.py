@@ -21,6 +21,10 @@ from tillmark.sources.store import Store
 FOLDER = "reports"
 
 
+def _retention(tables: StoredTables) -> DataFrame:
+    return cohorts.retention_matrix(tables.transactions(), tables.customers())
+
+
 def _churn_scores(tables: StoredTables) -> DataFrame:
     _, today = date_range(tables.transactions())
     return ranked_by_risk(tables.features(), today, ChurnModel.load(tables.history.store))
@@ -35,7 +39,7 @@ REPORTS = {
     "monthly_category_net_revenue": (lambda t: revenue.monthly_category_net(t.transactions()), "net_revenue"),
     "customer_revenue_ranks": (lambda t: revenue.customer_ranks(t.transactions()), "total_orders"),
     "daily_revenue_series": (lambda t: series.daily_revenue(t.transactions()), "revenue"),
-    "cohort_retention_matrix": (lambda t: cohorts.retention_matrix(t.transactions(), t.customers()), "active_customers"),
+    "cohort_retention_matrix": (_retention, "active_customers"),
     "current_churn_by_tier_region": (lambda t: rfm.churn_by_tier_and_region(t.features()), "churned_customers"),
     "score_active_customers": (_churn_scores, "monetary"),
     "churn_panel_summary": (_panel_summary, "churners"),

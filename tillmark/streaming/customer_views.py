@@ -121,7 +121,9 @@ class CustomerTotals(LineView):
         """Recency moves for everyone with each new day, so it is worked out here rather than stored."""
         recency = F.datediff(date_literal(self._today()), "last_purchase").alias("recency_days")
         buyers = self.table.current().filter("frequency > 0")
-        return buyers.select("customer_id", "first_purchase", "last_purchase", recency, "frequency", "monetary", "n_returns")
+        return buyers.select(
+            "customer_id", "first_purchase", "last_purchase", recency, "frequency", "monetary", "n_returns"
+        )
 
     def current_features(self, customers: DataFrame) -> tuple[DataFrame, date | None]:
         """Every customer's features as of the latest day with a line, and that day."""
