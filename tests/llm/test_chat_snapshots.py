@@ -21,8 +21,8 @@ def brute_force(rows, template: Template) -> dict:
     for conv_id, turns in conversations.items():
         starting_alike = {other: rest for other, rest in conversations.items() if rest[: len(turns)] == turns}
         if conv_id == min(starting_alike) and all(len(rest) == len(turns) for rest in starting_alike.values()):
-            text = "".join(template.opening + role + template.separator + said + template.closing for role, said in turns)
-            kept[conv_id] = (len(turns), len(starting_alike), text)
+            texts = [template.opening + role + template.separator + said + template.closing for role, said in turns]
+            kept[conv_id] = (len(turns), len(starting_alike), "".join(texts))
     return kept
 
 

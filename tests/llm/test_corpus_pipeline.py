@@ -19,7 +19,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, sur
     clean = [(i, prose(i, 60), "hot" if i < 170 else "small") for i in range(200)]
     toxic = [(i, f"{prose(i, 20)}. {INSULT}", "hot") for i in range(200, 240)]
     copies = [(240, clean[0][1], "small"), (241, f"{clean[1][1]} more", "hot"), clean[2]]
-    odd = [(250, f"{prose(250, 30)} {ADDRESS}", None), (251, None, "hot"), (252, "", "hot"), (None, prose(9, 3000), "hot")]
+    odd = [(250, f"{prose(250, 30)} {ADDRESS}", None), (251, None, "hot"), (252, "", "hot")]
+    odd += [(None, prose(9, 3000), "hot")]
     labels = [(i, int(i >= 200)) for i in range(100, 230)]
     after = stage_results(spark, tmp_path, clean + toxic + copies + odd, labels)
     ids = {name: Counter(row.doc_id for row in rows) for name, rows in after.items()}

@@ -47,7 +47,7 @@ def test_draws_are_block_permutations_within_each_quota(spark, as_on_a_cluster):
     small = sorted((row.offset, row.doc_id) for row in rows if row.source is None)
     assert [doc_id for _, doc_id in small[:40]] != [doc_id for _, doc_id in small[40:80]]
 
-    assert Counter(mixing.mix(documents.repartition(7), recipe).drop("key").collect()) == Counter(row[:-1] for row in rows)
+    assert Counter(mixing.mix(documents.repartition(7), recipe).collect()) == Counter(rows)
     drawn = mixing.drawn_documents(with_clashing_columns(documents), draws).collect()
     assert Counter(row.doc_id for row in drawn) == times and keeps_clashing_columns(drawn)
 

@@ -6,7 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import invented_words, keeps_clashing_columns, prose, sample_rows, texts_table, with_clashing_columns
+from tests.llm.corpora import (
+    invented_words,
+    keeps_clashing_columns,
+    prose,
+    sample_rows,
+    texts_table,
+    with_clashing_columns,
+)
 from tests.support import table
 from tillmark.llm import bag_minhash, jobs, near_duplicates
 from tillmark.llm.components import component_roots

@@ -26,11 +26,13 @@ def shaped_spans(text: str) -> list[tuple]:
 
 def scanned(spark, texts, **options) -> list[list]:
     rows = with_clashing_columns(texts_table(spark, texts))
-    return [spans for _, spans in sorted(rows.select("doc_id", secret_scan.secret_spans(F.col("text"), **options)).collect())]
+    found = rows.select("doc_id", secret_scan.secret_spans(F.col("text"), **options))
+    return [spans for _, spans in sorted(found.collect())]
 
 
 def test_known_shapes_agree_with_plain_regular_expressions(spark):
-    pieces = ["token", "API_KEY", "Passwd", "=", ": ", '"', " ", "😀", "é", "\n", "short", HEX, HEX[:31], "AKIA", "Q7ZP2LXV9MKC"]
+    pieces = ["token", "API_KEY", "Passwd", "=", ": ", '"', " ", "😀", "é", "\n"]
+    pieces += ["short", HEX, HEX[:31], "AKIA", "Q7ZP2LXV9MKC"]
     draws = random.Random(0)
     texts = ["".join(draws.choices(pieces, k=40)) for _ in range(300)]
     texts += [None, "", HEX, HEX, "token=secret: abcdefghij", f"😀 password = '{HEX}'\n" * 20_000]

@@ -46,7 +46,8 @@ def test_the_kernel_equals_its_definition():
     def kernel(left: dict, right: dict) -> float:
         return sum(weight * right.get(key, 0) for key, weight in left.items()) ** string_kernel.POWER
 
-    landmarks, words = ["idiot", "banana", "a", "grüße"], ["iddiot", "ananas", "a", "größe", *invented_words(1, 300)]
+    landmarks = ["idiot", "banana", "a", "grüße"]
+    words = ["iddiot", "ananas", "a", "größe", *invented_words(1, 300)]
     expected = [[kernel(vector, unit_vector(landmark)) for landmark in landmarks] for vector in map(unit_vector, words)]
     found = np.concatenate(list(string_kernel.LandmarkKernel(landmarks).rows(words)))
     assert found == pytest.approx(np.array(expected), abs=1e-3)

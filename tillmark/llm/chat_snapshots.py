@@ -88,7 +88,8 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
 def _maximal_segments(prefixes: DataFrame) -> DataFrame:
     """The segments of the conversations to keep."""
     is_last = F.col("position") == F.col("n_turns")
-    whole = prefixes.filter(is_last).groupBy(*HALVES).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    identical = prefixes.filter(is_last).groupBy(*HALVES)
+    whole = identical.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     continued = prefixes.filter(~is_last).select(*HALVES).distinct()
     maximal = whole.join(continued, HALVES, "left_anti").drop(*HALVES)
     segments = prefixes.filter(F.col("position") == F.col("turns_before") + 1)
@@ -98,8 +99,8 @@ def _maximal_segments(prefixes: DataFrame) -> DataFrame:
 def _rendered(turns: DataFrame, template: Template, part_turns: int) -> DataFrame:
     in_order = F.sort_array(F.collect_set(F.struct("turn", "role", fingerprint(F.col("text")), "text")))
     grouped = turns.groupBy(*SEGMENT, "turns_before", "n_turns", "n_copies").agg(in_order.alias("turns"))
-    texts = F.transform("turns", lambda turn: template.render(turn["role"], turn["text"]))
-    segments = grouped.withColumns({"part": F.floor(F.col("turns_before") / part_turns), "text": F.array_join(texts, "")})
+    text = F.array_join(F.transform("turns", lambda turn: template.render(turn["role"], turn["text"])), "")
+    segments = grouped.withColumns({"part": F.floor(F.col("turns_before") / part_turns), "text": text})
 
     # Nearly every conversation is one segment, and is spared a second shuffle of its text.
     columns = ["conv_id", "part", "n_turns", "n_copies"]

@@ -54,8 +54,8 @@ def cut_pieces(
                     start = max(stop - capacity, 0)
                     pieces.append((row, piece, start, stop - start, ids[start:stop].tobytes()))
                 if len(pieces) * capacity >= TOKENS_PER_BATCH or row == len(batch) - 1:
-                    rows, numbers, *rest = zip(*pieces)
-                    columns = [batch["doc_id"].take(pa.array(rows)), pa.array(numbers, pa.int32()), *map(pa.array, rest)]
+                    rows, numbers, *rest = map(pa.array, zip(*pieces))
+                    columns = [batch["doc_id"].take(rows), numbers.cast(pa.int32()), *rest]
                     yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
                     pieces = []
 

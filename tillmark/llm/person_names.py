@@ -11,10 +11,10 @@ TITLES = {
 
 # Common given names and surnames.
 NAMES = {
-    ("Latin", FEMALE): "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Hannah Isabel Jane Jennifer "
-    "Julia Laura Linda Lucía Maria Marie Mary Olivia Patricia Petra Sabine Sarah Sophie Susan Ursula",
-    ("Latin", MALE): "Andreas Antonio Bob Carlos Daniel David Diego François Hans Jacques James Javier John José Joseph "
-    "Juan Klaus Luis Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas William",
+    ("Latin", FEMALE): "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Hannah Isabel Jane "
+    "Jennifer Julia Laura Linda Lucía Maria Marie Mary Olivia Patricia Petra Sabine Sarah Sophie Susan Ursula",
+    ("Latin", MALE): "Andreas Antonio Bob Carlos Daniel David Diego François Hans Jacques James Javier John José "
+    "Joseph Juan Klaus Luis Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas William",
     ("Latin", NEUTRAL): "Alex Casey Dominique Jamie Robin Sam",
     ("Latin", FAMILY): "Baker Becker Bernard Brown Clark Davis Dubois Fischer García Johnson Laurent López Martínez "
     "Miller Moreau Müller Romero Schmidt Smith Taylor Torres Wagner Weber Wilson",

@@ -57,7 +57,8 @@ def name_words(text: Column) -> Column:
     def with_roles(words: Column) -> Column:
         def role(word: Column, place: Column) -> Column:
             by_title = F.coalesce(F.try_element_at(titles, words[0]), F.lit(names.NEUTRAL))
-            family = F.when(F.lower(word).rlike(names.FEMALE_FAMILY_ENDING), names.FEMALE_FAMILY).otherwise(names.FAMILY)
+            is_female = F.lower(word).rlike(names.FEMALE_FAMILY_ENDING)
+            family = F.when(is_female, names.FEMALE_FAMILY).otherwise(names.FAMILY)
             as_given = F.coalesce(F.try_element_at(given, F.lower(word)), by_title)
             return F.when(place < F.size(words) - 1, as_given).otherwise(family)
 
@@ -196,7 +197,7 @@ def _name(script: Column, role: Column, seed: Column, attempt: Column) -> Column
     consonants, vowels = (_lookup({s: letters[i] for s, letters in names.LETTERS.items()})[script] for i in (0, 1))
     syllables = F.transform(
         F.sequence(F.lit(LISTED_NAME_ATTEMPTS - 1), attempt),
-        lambda place: F.concat(_character_from(consonants, seed, 2 * place), _character_from(vowels, seed, 2 * place + 1)),
+        lambda n: F.concat(_character_from(consonants, seed, 2 * n), _character_from(vowels, seed, 2 * n + 1)),
     )
     made_up = F.concat(F.array_join(syllables, ""), one_of(names.ENDINGS))
     return F.when(attempt < LISTED_NAME_ATTEMPTS, one_of(names.NAMES)).otherwise(made_up)

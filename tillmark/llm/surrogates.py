@@ -38,15 +38,11 @@ def replace_personal_data(documents: DataFrame, key: str, text_column: str = "te
     clean = unfold_row(rows.filter(~is_affected), {"n_replaced": F.lit(0)})
 
     # Stored, so that a document keeps its serial number when a task is run again.
-    affected = materialize(
-        rows.filter(is_affected).select(
-            "row", F.monotonically_increasing_id().alias("serial"), personal_data.name_words(F.col("text")).alias("names")
-        )
-    ).withColumns(
-        {
-            "text": F.col("row").getField(text_column).cast("string"),
-            "pattern": personal_data.mention_pattern(F.col("names.word")),
-        }
+    added = {"serial": F.monotonically_increasing_id(), "names": personal_data.name_words(F.col("text"))}
+    affected = (
+        materialize(rows.filter(is_affected).withColumns(added).drop("text"))
+        .withColumn("text", F.col("row").getField(text_column).cast("string"))
+        .withColumn("pattern", personal_data.mention_pattern(F.col("names.word")))
     )
     mentions = materialize(_mentions(affected))
     table = surrogate_table(_entities(affected, mentions), key, attempts)

@@ -152,10 +152,8 @@ def _train_machine(sentences: DataFrame, size: int, landmarks: int) -> KernelMac
     totals = _class_sizes(labelled)
     if len(totals) < 2:
         return None
-    clean, toxic = (
-        [row["words"] for row in bounded_sample(labelled.filter(F.col("toxic") == label), "words", size, total).collect()]
-        for label, total in sorted(totals.items())
-    )
+    samples = [bounded_sample(labelled.filter(F.col("toxic") == n), "words", size, totals[n]) for n in (0, 1)]
+    clean, toxic = ([row["words"] for row in sample.collect()] for sample in samples)
     toxic += _misspelt(toxic, telling)
 
     def train(words: list[str]) -> KernelMachine:
@@ -165,12 +163,18 @@ def _train_machine(sentences: DataFrame, size: int, landmarks: int) -> KernelMac
     for passes_left in range(MINING_PASSES, 0, -1):
         hardest = _most_suspect(labelled.filter(F.col("toxic") == 0), machine, size // 2)
         clean += hardest
-        words = pa.array(sorted({word for sentence in hardest for word in sentence} - set(machine.landmarks)), pa.string())
-        order = np.argsort(-machine.word_terms(LandmarkKernel(machine.landmarks), words), kind="stable")
-        machine = train(machine.landmarks + words.take(order[: (landmarks - len(machine.landmarks)) // passes_left]).to_pylist())
+        room = (landmarks - len(machine.landmarks)) // passes_left
+        machine = train(machine.landmarks + _most_mistaken(hardest, machine)[:room])
     return machine
 
 
+def _most_mistaken(clean: list[list[str]], machine: KernelMachine) -> list[str]:
+    """The words of clean sentences that are no landmarks yet, the most suspect first."""
+    words = pa.array(sorted({word for sentence in clean for word in sentence} - set(machine.landmarks)), pa.string())
+    terms = machine.word_terms(LandmarkKernel(machine.landmarks), words)
+    return words.take(np.argsort(-terms, kind="stable")).to_pylist()
+
+
 def _misspelt(sentences: list[list[str]], telling: list[str]) -> list[list[str]]:
     """A few toxic sentences per telling word once more, with a character of that word added, dropped or masked."""
     random = np.random.default_rng(0)
