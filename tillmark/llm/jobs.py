@@ -40,22 +40,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten nearest others that one-bit codes find, scored by distance."""
-    embeddings = read_table(spark, folder, "embeddings")
+    embeddings = read_table(spark, data_dir, "embeddings")
     index = one_bit_search.build_index(embeddings)
     return one_bit_search.nearest(index, _queries(embeddings), NEIGHBOURS).withColumnRenamed("distance", "score")
 
 
-def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, exactly the ten others with the highest inner product after quantisation."""
-    vectors = inner_product_search.quantised(read_table(spark, folder, "embeddings"), QUANTISATION_SCALE)
+    vectors = inner_product_search.quantised(read_table(spark, data_dir, "embeddings"), QUANTISATION_SCALE)
     return inner_product_search.top_scores(inner_product_search.build_index(vectors), _queries(vectors), NEIGHBOURS)
 
 
-def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's nearest language, learned without the held-out quarter, and whether it is too far to trust."""
-    documents = read_table(spark, folder, "documents")
+    documents = read_table(spark, data_dir, "documents")
     model = language_id.fit(documents.filter(~_is_held_out()))
     return documents.select("doc_id", model.identify(F.col("text")).alias("found")).select(
         "doc_id",
@@ -66,10 +66,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, learned without the held-out quarter, and the verdict drawn from it."""
-    documents = read_table(spark, folder, "documents")
-    score = toxicity_score(documents, read_table(spark, folder, "labels"))
+    documents = read_table(spark, data_dir, "documents")
+    score = toxicity_score(documents, read_table(spark, data_dir, "labels"))
     scored = documents.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
@@ -79,19 +79,19 @@ def toxicity_score(documents: DataFrame, labels: DataFrame) -> Column:
     return toxicity.fit(documents, labels.filter(~_is_held_out())).score(F.col("text"))
 
 
-def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, named by its smallest id, and the size of that class."""
-    return near_duplicates.classes(read_table(spark, folder, "documents"))
+    return near_duplicates.classes(read_table(spark, data_dir, "documents"))
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws of a mix as large as the corpus, with sources evened out and none read more than four times."""
-    return mixing.mix(read_table(spark, folder, "documents")).drop("key")
+    return mixing.mix(read_table(spark, data_dir, "documents")).drop("key")
 
 
-def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its token ids."""
-    return packing_layout(read_table(spark, folder, "documents"), tokenizer_dir)
+    return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
 def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -101,9 +101,9 @@ def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with look-alikes in place of personal data, and how many each got."""
-    return pseudonymise(read_table(spark, folder, "documents"))
+    return pseudonymise(read_table(spark, data_dir, "documents"))
 
 
 def pseudonymise(documents: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def pseudonymise(documents: DataFrame) -> DataFrame:
     return replaced.withColumn("n_chars", F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("n_chars")))
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the number of secrets of each known shape, a digest of their places, and all spans found."""
     shapes = [shape.kind for shape in secret_scan.SHAPES]
 
@@ -127,7 +127,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    documents = read_table(spark, folder, "documents")
+    documents = read_table(spark, data_dir, "documents")
     return documents.select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found")).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in shapes],
@@ -136,9 +136,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def maximal_conversations(spark: SparkSession, folder: str) -> DataFrame:
+def maximal_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that no other one continues, rendered as ChatML."""
-    return chat_snapshots.render_maximal(read_table(spark, folder, "conversations"))
+    return chat_snapshots.render_maximal(read_table(spark, data_dir, "conversations"))
 
 
 def _queries(vectors: DataFrame) -> DataFrame:
