@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, pseudonymise, mix and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
-All but the last return the columns of the documents.
+All but the last return the columns of the documents, extra ones included, whatever they are called. Every stage
+reads texts of any length whole, allows nulls in any column, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -15,28 +16,43 @@ from tillmark.sources.store import Store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels finds toxic."""
+    """Drop the documents that a model of the folder's labels finds toxic.
+
+    Null and empty texts score as clean, and repeated rows share one verdict. Without labels, all documents stay.
+    """
     model = toxicity.fit(docs, jobs.read_table(spark, sf_dir, "labels"))
     return docs.filter(model.score(F.col("text")) < jobs.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of exact and near copies."""
+    """Keep one document of each class of exact and near copies, the one with the smallest id.
+
+    Repeated rows are copies too, and all null and empty texts are one class.
+    """
     return near_duplicates.keep_one_per_class(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put keyed look-alikes in place of names, addresses and account numbers."""
+    """Put keyed look-alikes in place of names, addresses and account numbers.
+
+    Every row stays. Only texts with personal data change, and their ``n_chars`` with them.
+    """
     return jobs.pseudonymise(docs).drop("n_replaced")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources: large ones lose documents, and small ones have theirs repeated under the same id."""
+    """Even out the sources: large ones lose documents, and small ones have theirs repeated under the same id.
+
+    A null source is a source of its own, and null and empty texts are never drawn.
+    """
     return mixing.drawn_documents(docs, mixing.mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document, repeats included, in as few sequences as possible."""
+    """Place every document, repeats included, in as few sequences as possible.
+
+    Returns a row per piece with its sequence and offset. A null or empty text is a piece of one token.
+    """
     return jobs.packing_layout(docs)
 
 
