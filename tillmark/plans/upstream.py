@@ -6,11 +6,13 @@ stand, deliveries included, and cleans nothing.
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.errors import MissingOutput
 from tillmark.operators import features, panel
 from tillmark.operators.cleaning import NO_FENCES, apply_rules, clean, date_range
 from tillmark.sources import schemas
@@ -83,6 +85,8 @@ def customer_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Customer features as of the last day with a line, without scores."""
+    if (stored := StoredTables.find(spark, data_dir)) and stored.latest_store(FEATURES).has(FEATURES):
+        return stored.features().select(schemas.FEATURES.names)
     return features_and_date(history(spark, data_dir, out_dir), customer_list(spark, data_dir))[0]
 
 
@@ -94,5 +98,6 @@ def features_and_date(transactions: DataFrame, customers: DataFrame) -> tuple[Da
 def churn_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored churn panel, or else one that is computed once for the many passes of a fit."""
     if stored := StoredTables.find(spark, data_dir):
-        return stored.panel()
+        with suppress(MissingOutput):
+            return stored.panel()
     return materialize(panel.over_history(history(spark, data_dir), customer_list(spark, data_dir)))
