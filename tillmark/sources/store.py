@@ -12,6 +12,7 @@ from tillmark.concurrency import map_concurrently
 from tillmark.errors import MissingOutput
 from tillmark.sources import filesystem
 from tillmark.sources.literals import literal_table
+from tillmark.sources.schemas import quoted
 from tillmark.sources.scratch import scratch_folder
 
 _PLAIN_NAME = re.compile(r"[A-Za-z][\w=]*")
@@ -52,7 +53,7 @@ class Store:
         self._require(name)
         if schema is None:
             return self.spark.read.parquet(self.path(name))
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*map(quoted, schema.names))
 
     def write_document(self, name: str, document: Mapping, schema: StructType) -> None:
         """Store one nested record as a JSON document."""
