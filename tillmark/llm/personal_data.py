@@ -15,7 +15,8 @@ from tillmark.llm import person_names as names
 from tillmark.llm.columns import let
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# Scripts without capitals often have no blanks either, so their letters may touch a value.
+_START, _END = r"(?<![\p{LC}\p{N}])", r"(?![\p{LC}\p{N}])"
 
 # Where several match at one place, the first wins.
 PATTERNS = {
@@ -24,7 +25,8 @@ PATTERNS = {
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "card": r"(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){8,12}",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|\+\d(?:[ .-]?\d){8,14}|0\d(?:[ .]\d{2}){4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}",
 }
 NAME = "name"
 # A phone number is known by its last digits, so that it is the same with or without its country code.

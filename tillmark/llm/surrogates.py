@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm import personal_data
-from tillmark.llm.columns import named, quoted, unfold_row, whole_row
+from tillmark.llm.columns import named, unfold_row, whole_row
 from tillmark.llm.skew import join_groups
+from tillmark.sources.schemas import quoted
 from tillmark.sources.scratch import materialize
 
 
