@@ -29,11 +29,12 @@ def component_roots(links: DataFrame, links_per_task: int = 1_000_000) -> DataFr
     def within_task(table: pa.Table) -> pa.Table:
         return pa.table(_stars(table))
 
-    forest = links.toDF("node", "root")
+    # Stored first: if Python made the links, a second Python step in the same task would double its workers.
+    forest = materialize(links.toDF("node", "root"))
     while True:
-        forest = materialize(forest.mapInArrow(within_batches, FOREST))
         task = F.pmod(F.xxhash64("node"), F.lit(max(math.ceil(forest.count() / links_per_task), 1)))
-        forest = materialize(forest.withColumn("task", task).groupBy("task").applyInArrow(within_task, FOREST))
+        dealt = forest.mapInArrow(within_batches, FOREST).withColumn("task", task)
+        forest = materialize(dealt.groupBy("task").applyInArrow(within_task, FOREST))
         ends = forest.select("node", "root").union(forest.select("root", F.lit(None)))
         unsettled = materialize(
             ends.groupBy("node")
@@ -44,7 +45,7 @@ def component_roots(links: DataFrame, links_per_task: int = 1_000_000) -> DataFr
         if unsettled.isEmpty():
             return forest
         moved = join_groups(forest, unsettled, "root", spread_by="node", how="left")
-        forest = moved.select("node", F.coalesce("above", "root").alias("root"))
+        forest = materialize(moved.select("node", F.coalesce("above", "root").alias("root")))
 
 
 def _stars(links: pa.Table | pa.RecordBatch) -> dict[str, np.ndarray]:

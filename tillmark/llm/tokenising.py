@@ -11,7 +11,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tillmark.llm import arrays
 
-BYTES_PER_DICTIONARY = 32 * 2**20
+BYTES_PER_DICTIONARY = 8 * 2**20
 BYTES_PER_CALL = 2**17
 BYTES_PER_INPUT = 2048
 

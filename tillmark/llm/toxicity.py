@@ -23,7 +23,7 @@ from tillmark.llm.skew import bounded_sample
 from tillmark.llm.string_kernel import KernelMachine, LandmarkKernel
 from tillmark.sources.scratch import materialize
 
-BYTES_AT_ONCE = 8 * 2**20
+BYTES_AT_ONCE = 4 * 2**20
 # A toxic text names up to so many words, each with at least this share of the evidence of its best one.
 WITNESSES, WITNESS_SHARE = 3, 1 / 3
 SVM_COST = 1.0
