@@ -218,7 +218,8 @@ def _evidence(machine: KernelMachine, text: Column) -> Column:
     def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = LandmarkKernel(machine.landmarks)
         for texts in batches:
-            rows = np.concatenate([describe(kernel, texts[part]) for part in arrays.text_portions(texts, BYTES_AT_ONCE)])
+            portions = arrays.text_portions(texts, BYTES_AT_ONCE)
+            rows = np.concatenate([describe(kernel, texts[portion]) for portion in portions])
             yield pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
 
     return evidence(text_or_empty(text))
