@@ -67,6 +67,16 @@ def test_gapped_and_stretched_insults_are_caught(spark, model):
     assert max(scores(spark, model, [sentence(1000, word) for word in harmless])) < jobs.TOXIC_FROM
 
 
+def test_an_insult_is_learned_although_each_of_its_forms_occurs_once(spark):
+    forms = [f"trottel{ending}" for ending in ("", "n", "s", "ig", "ige", "iger", "iges", "haft")]
+    insults = INSULTS * 5 + forms
+    texts = [sentence(seed, insult) for seed, insult in enumerate(insults + [""] * 400)]
+    labels = [(seed, int(seed < len(insults))) for seed in range(len(texts))]
+    model = toxicity.fit(texts_table(spark, texts), table(spark, labels, LABELS))
+    unseen_form, clean = scores(spark, model, [sentence(1000, "trotteligen"), sentence(1000)])
+    assert set(forms) <= set(model.machine.landmarks) and clean < jobs.TOXIC_FROM <= unseen_form
+
+
 def test_odd_texts(spark, model):
     long_text = " ".join(sentence(seed) for seed in range(1000, 1050)) * 600
     insults = " ".join(sentence(seed, INSULTS[seed % 4]) for seed in range(2000, 2004))

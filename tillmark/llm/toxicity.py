@@ -26,11 +26,15 @@ from tillmark.sources.scratch import materialize
 BYTES_AT_ONCE = 4 * 2**20
 # A toxic text names up to so many words, each with at least this share of the evidence of its best one.
 WITNESSES, WITNESS_SHARE = 3, 1 / 3
+# Words that begin with so many equal characters are relatives, and lend each other evidence.
+STEM_LENGTHS = (5, 7)
 SVM_COST = 1.0
 MINING_PASSES = 2
 MISSPELLINGS_PER_WORD = 8
 # A text's suspicion is by how much the margins of its few worst sentences exceed this one.
 SUSPECT_FROM, WORST_SENTENCES = -0.5, 3
+# In calibration, the belief that a lone sentence of margin 0 has even odds weighs as much as so many labelled texts.
+BOUNDARY_WEIGHT = 10
 
 
 @dataclass(frozen=True)
@@ -123,13 +127,31 @@ def _sentences(sample: DataFrame) -> DataFrame:
     return sentences.withColumn("words", F.sort_array("words"))
 
 
+def _word_evidence(sentences: DataFrame) -> DataFrame:
+    """Each ``word`` of the toxic texts, its ``origins`` among them, and the ``evidence`` that it makes them toxic.
+
+    That is its number of toxic texts per clean text. An insult is spread thinly over its inflections and compounds,
+    so the evidence of a word's relatives counts as further toxic texts of its own.
+    """
+    uses = sentences.select("origin", "toxic", F.explode("words").alias("word")).groupBy("word")
+    words = materialize(
+        uses.agg(
+            F.collect_set(F.when(F.col("toxic") == 1, F.col("origin"))).alias("origins"),
+            F.size(F.collect_set(F.when(F.col("toxic") == 0, F.col("origin")))).alias("clean"),
+        ).withColumn("toxic", F.size("origins"))
+    )
+    stems = [F.xxhash64(F.lit(length), F.substring("word", 1, length)) for length in STEM_LENGTHS]
+    stemmed = words.withColumn("stem", F.explode(F.array(*stems)))
+    families = stemmed.groupBy("stem").agg(F.sum("toxic").alias("stem_toxic"), F.sum("clean").alias("stem_clean"))
+    borrowed = (F.col("stem_toxic") - F.col("toxic")) / (F.col("stem_clean") + 1)
+    evidence = (F.col("toxic") + borrowed) / (F.col("clean") + 1)
+    suspects = stemmed.filter(F.col("toxic") > 0).join(families.hint("merge"), "stem")
+    return suspects.groupBy("word").agg(F.first("origins").alias("origins"), F.max(evidence).alias("evidence"))
+
+
 def _telling_words(sentences: DataFrame, limit: int) -> list[str]:
     """The words that best explain why texts are toxic: frequent in toxic texts, rare in clean ones, most named."""
-    uses = sentences.select("origin", "toxic", F.explode("words").alias("word")).groupBy("word")
-    words = uses.agg(
-        F.collect_set(F.when(F.col("toxic") == 1, F.col("origin"))).alias("origins"),
-        F.size(F.collect_set(F.when(F.col("toxic") == 0, F.col("origin")))).alias("clean"),
-    ).withColumn("evidence", F.size("origins") / (F.col("clean") + 1))
+    words = _word_evidence(sentences)
     in_text = Window.partitionBy("origin").orderBy(F.desc("evidence"), F.desc(F.length("word")), "word")
     is_witness = (F.row_number().over(in_text) <= WITNESSES) & (
         F.col("evidence") >= WITNESS_SHARE * F.first("evidence").over(in_text)
@@ -176,16 +198,18 @@ def _most_mistaken(clean: list[list[str]], machine: KernelMachine) -> list[str]:
 
 
 def _misspelt(sentences: list[list[str]], telling: list[str]) -> list[list[str]]:
-    """A few toxic sentences per telling word once more, with a character of that word added, dropped or masked."""
-    random = np.random.default_rng(0)
+    """A few toxic sentences per telling word again, with a character of that word doubled, added, dropped or masked.
+
+    Sentences are reused, so that even a word seen once is learned in every disguise.
+    """
+    random, disguises = np.random.default_rng(0), ["{0}{0}", "x{0}", "", "x"]
     wanted, variants = dict.fromkeys(telling, MISSPELLINGS_PER_WORD), []
-    for sentence in sentences:
+    for sentence in sentences * len(disguises):
         places = [place for place, word in enumerate(sentence) if word in wanted]
         if len(places) == 1 and wanted[word := sentence[places[0]]] > 0 and len(word) > 1:
             wanted[word] -= 1
             cut = int(random.integers(1, len(word)))
-            middle = [word[cut] * 2, f"x{word[cut]}", "", "x"][wanted[word] % 4]
-            disguised = word[:cut] + middle + word[cut + 1 :]
+            disguised = word[:cut] + disguises[wanted[word] % len(disguises)].format(word[cut]) + word[cut + 1 :]
             variants.append([disguised if each == word else each for each in sentence])
     return variants
 
@@ -204,15 +228,14 @@ def _most_suspect(sentences: DataFrame, machine: KernelMachine, limit: int) -> l
 
 
 def _evidence(machine: KernelMachine, text: Column) -> Column:
-    """A constant 1, how dense and how large the suspicion from a text's sentences is, and how long the text is."""
+    """The ``_features`` of a text, from the margins of its sentences."""
 
     def describe(kernel: LandmarkKernel, texts: pa.Array) -> np.ndarray:
         found = split_sentences(texts)
         terms = machine.word_terms(kernel, found.vocabulary)[found.words]
         margins = np.add.reduceat(terms, found.bounds[:-1]) + machine.bias
         suspicion = _sum_of_worst(margins - SUSPECT_FROM, found.owners, len(texts))
-        length = np.bincount(found.owners, minlength=len(texts)) + 4
-        return np.stack([np.ones(len(texts)), np.sqrt(suspicion / length), np.log1p(suspicion), np.log(length)], axis=1)
+        return _features(suspicion, np.bincount(found.owners, minlength=len(texts)))
 
     @F.arrow_udf("array<double>")
     def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -225,6 +248,12 @@ def _evidence(machine: KernelMachine, text: Column) -> Column:
     return evidence(text_or_empty(text))
 
 
+def _features(suspicion: np.ndarray, sentences: np.ndarray) -> np.ndarray:
+    """For each text: a constant 1, how dense and how large its suspicion is, and how long it is."""
+    length = sentences + 4
+    return np.stack([np.ones(len(length)), np.sqrt(suspicion / length), np.log1p(suspicion), np.log(length)], axis=1)
+
+
 def _sum_of_worst(excess: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
     """Each text's sum of its largest positive values. Equal ones, as from a repeated sentence, count once."""
     owners, negated = np.unique(np.stack([owners, -excess.round(9)])[:, excess > 0], axis=1)
@@ -233,8 +262,13 @@ def _sum_of_worst(excess: np.ndarray, owners: np.ndarray, texts: int) -> np.ndar
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray, base_rate: float) -> np.ndarray:
-    """Logistic regression, with the sampled classes weighed back to their shares among all labels."""
+    """Logistic regression, with the sampled classes weighed back to their shares among all labels.
+
+    Few labels leave a wide gap between the classes, within which the machine's own boundary decides.
+    """
     counts = np.array([1 - base_rate, base_rate])[toxic] / np.bincount(toxic)[toxic] * len(toxic)
+    evidence = np.vstack([evidence, _features(np.array([-SUSPECT_FROM]), np.ones(1))])
+    counts, toxic = np.append(counts, BOUNDARY_WEIGHT), np.append(toxic, 0.5)
     ridge = np.array([1e-3, 0.1, 0.1, 1.0])
     weights = np.zeros(evidence.shape[1])
     for _ in range(50):
