@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.llm import arrays
+from tillmark.llm.batching import bound_text_batches
 from tillmark.llm.columns import named, text_or_empty
 from tillmark.sources.literals import literal_table
 
@@ -85,6 +86,7 @@ def fit(
     distinct whole texts of each language, chosen by hash, so repeated rows count once there. Rows with a null
     language or a text without letters are no examples, and a table without any gives a model that knows nothing.
     """
+    bound_text_batches(examples.sparkSession)
     rows = examples.select(named(text_column).alias("text"), named(language_column).cast("string").alias("language"))
     rows = rows.filter(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
     distinct = rows.groupBy("language").agg(F.approx_count_distinct("text"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm import arrays, bag_minhash
+from tillmark.llm.batching import bound_text_batches
 from tillmark.llm.columns import fingerprint, named, text_or_empty, unfold_row, whole_row
 from tillmark.llm.components import FOREST, component_roots
 from tillmark.llm.skew import join_groups
@@ -80,6 +81,7 @@ def keep_one_per_class(
 
 def _classify(documents: DataFrame, id_column: str, text_column: str, settings: Settings) -> list[DataFrame]:
     """The rows with their ``digest``, and the distinct texts with smallest ``id``, ``copies`` and class ``root``."""
+    bound_text_batches(documents.sparkSession)
     corpus = documents.select(named(id_column).alias("id"), text_or_empty(named(text_column)).alias("text"))
     corpus = corpus.withColumn("digest", fingerprint(F.col("text")))
     # Stored, so that a row keeps its node number when a task is run again.

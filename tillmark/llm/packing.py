@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm import arrays, configuration_lp
+from tillmark.llm.batching import bound_text_batches
 from tillmark.llm.columns import named, text_or_empty, unfold_row, whole_row
 from tillmark.llm.tokenising import Encoder
 from tillmark.operators.ranking import with_position
@@ -40,6 +41,7 @@ def cut_pieces(
     A null or empty text is the end id alone. Every row is a document, so repeated rows give repeated pieces, and a
     null id stays null. Other columns are ignored, and an empty table gives no pieces.
     """
+    bound_text_batches(documents.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = documents.select(named(id_column).alias("doc_id"), text_or_empty(named(text_column)).alias("text"))
 

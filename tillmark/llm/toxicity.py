@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.llm import arrays, string_kernel
+from tillmark.llm.batching import bound_text_batches
 from tillmark.llm.columns import named, text_or_empty
 from tillmark.llm.sentences import split_sentences
 from tillmark.llm.skew import bounded_sample
@@ -78,6 +79,7 @@ def fit(
     rows count once. Other columns are ignored. If a class has no sentence, as with empty tables, every text scores
     the share of toxic labels, or 0 if there are no labels.
     """
+    bound_text_batches(documents.sparkSession)
     texts = documents.select(named(id_column).alias("id"), text_or_empty(named(text_column)).alias("text"))
     marks = labels.select(named(id_column).alias("id"), named(label_column).try_cast("int").alias("toxic"))
     marks = marks.filter(F.col("toxic").isin(0, 1)).groupBy("id").agg(F.max("toxic").alias("toxic"))
