@@ -18,7 +18,7 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 
 
 def shaped_spans(text: str) -> list[tuple]:
-    spans = [("assign", *match.span(2)) for match in re.finditer(ASSIGN, text) if len(match[2]) >= 8]
+    spans = [("assign", *match.span()) for match in re.finditer(ASSIGN, text) if len(match[2]) >= 8]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
@@ -40,6 +40,11 @@ def test_known_shapes_agree_with_plain_regular_expressions(spark):
         assert [span[:3] for span in spans] == shaped_spans(text or "")
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long(spark):
+    found = scanned(spark, [f"😀 Api_Key = '{HEX}'", "password = 1234567", "token:12345678"], classes=())
+    assert found == [[("assign", 2, 45, None), ("hex", 13, 45, None)], [], [("assign", 0, 14, None)]]
+
+
 def test_incremental_entropy_equals_counting_every_window(spark):
     def entropy(window: str) -> float:
         return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
@@ -69,7 +74,7 @@ def test_the_allow_list_spares_harmless_strings_but_no_known_shape(spark):
     ]
     assert all(scanned(spark, harmless, allowed=()))
     assert not any(scanned(spark, harmless))
-    assert scanned(spark, ["token=EXAMPLE_VALUE"]) == [[("assign", 6, 19, None)]]
+    assert scanned(spark, ["token=EXAMPLE_VALUE"]) == [[("assign", 0, 19, None)]]
 
 
 def test_an_empty_table_has_no_rows(spark):
