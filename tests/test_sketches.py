@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from tests.support import day, pairwise_auc, run_sql, table
+from tests.support import day, line, pairwise_auc, run_sql, table, write_inputs
 from tillmark.operators import rfm, sketches
 from tillmark.plans import cleaning, cleaning_sql, customers, revenue, revenue_sql, scorers, scorers_sql
 
@@ -94,3 +94,9 @@ def test_roc_auc_of_tightly_bunched_scores(spark):
     rows = [("m", day(0), *pair) for pair in zip(scores, labels)]
     found = sketches.monthly_roc_auc(table(spark, rows, "model string, scored_on date, score double, future_churn int"))
     assert found.first().roc_auc == pytest.approx(pairwise_auc(scores, labels), abs=0.005)
+
+
+def test_the_daily_active_base_of_three_lines(spark, tmp_path):
+    shop = write_inputs(tmp_path, transactions_raw=[line(1), line(2, "B", on=1), line(3, "C", on=2, quantity=-1)])
+    found = revenue.approx_daily_active_base(spark, shop).collect()
+    assert sorted(found) == [(day(0), 1, 1), (day(1), 2, 2), (day(2), 2, 2)]
