@@ -100,3 +100,9 @@ def test_the_daily_active_base_of_three_lines(spark, tmp_path):
     shop = write_inputs(tmp_path, transactions_raw=[line(1), line(2, "B", on=1), line(3, "C", on=2, quantity=-1)])
     found = revenue.approx_daily_active_base(spark, shop).collect()
     assert sorted(found) == [(day(0), 1, 1), (day(1), 2, 2), (day(2), 2, 2)]
+
+
+def test_the_monthly_actives_of_three_lines(spark, tmp_path):
+    shop = write_inputs(tmp_path, transactions_raw=[line(1), line(2, region=None), line(3, "B", quantity=-1)])
+    found = revenue.approx_monthly_actives(spark, shop).collect()
+    assert set(found) == {("2023-01", "North", 1, 1), ("2023-01", "Unknown", 1, 1), ("2023-01", None, 2, 1)}
