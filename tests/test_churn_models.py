@@ -1,10 +1,13 @@
 """Most ensembles here have few trees, which tests the same code in seconds."""
 
 import json
+import threading
+import time
 from dataclasses import asdict, replace
 from datetime import timedelta
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tests.brute_force import exact_logistic_probabilities
@@ -79,6 +82,16 @@ def test_a_forest_is_the_same_model_for_any_number_of_rows(panel, split):
     assert [(grove["numTrees"], grove["minInstancesPerNode"]) for grove in settings[1]] == [(50, 1)] * 2
 
 
+def test_groves_on_many_rows_grow_one_at_a_time_and_cache_no_node_ids(spark, monkeypatch):
+    def fit(grove, _table):
+        time.sleep(0.05)
+        return threading.get_ident(), grove.getCacheNodeIds()
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", fit)
+    threads, cached = zip(*churn.RANDOM_FOREST.fit(TrainingSet(None, spark.range(1), rows=10**7)))
+    assert len(set(threads)) == 1 and cached == (False,) * 8
+
+
 def test_a_bound_on_fitting_rows_still_scores_every_row(panel, split):
     (trial,) = selection.grid_search(panel, [churn.LOGISTIC_REGRESSION], max_fitting_rows=1000).collect()
     assert 900 < trial.train_rows < 1100 < split.train.rows and trial.val_rows == split.val.rows
