@@ -2,6 +2,7 @@ import pytest
 
 from tests import odd_shop
 from tests.support import sample_data, write_inputs
+from tillmark.operators import partitioning
 from tillmark.session import build_session
 
 
@@ -54,3 +55,10 @@ def odd_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def no_data(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("no_data"))
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Let a few lines take the way of a table that needs many tasks."""
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(partitioning, "PROBED_SHARE", 1.0)
