@@ -7,13 +7,13 @@ from dataclasses import asdict, replace
 from datetime import timedelta
 
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tests.brute_force import exact_logistic_probabilities
 from tests.support import assert_same_table, by_key, pairwise_auc, run_sql
 from tillmark.errors import MissingOutput, NotEnoughData
-from tillmark.models import selection
+from tillmark.models import classifiers, selection
 from tillmark.models.churn import ChurnModel
 from tillmark.models.classifiers import GradientBoosting, LogisticRegression, RandomForest, TrainingSet
 from tillmark.operators.splitting import TemporalSplit
@@ -92,6 +92,22 @@ def test_groves_on_many_rows_grow_one_at_a_time_and_cache_no_node_ids(spark, mon
     assert len(set(threads)) == 1 and cached == (False,) * 8
 
 
+def test_boosting_settings_that_differ_only_in_their_trees_share_one_fit(panel, monkeypatch):
+    short, long, other = GradientBoosting(3, 0.2, 2), GradientBoosting(4, 0.2, 2), GradientBoosting(2, 0.1, 2)
+    (alone,) = selection.grid_search(panel, [short]).collect()
+    fitted, fit = [], GBTClassifier.fit
+
+    def noted_fit(estimator, table):
+        fitted.append(estimator.getMaxIter())
+        return fit(estimator, table)
+
+    monkeypatch.setattr(GBTClassifier, "fit", noted_fit)
+    monkeypatch.setattr(classifiers, "TREES_PER_PLAN", 2)
+    shared = selection.grid_search(panel, [short, long, other]).filter("setting_no = 1").first()
+    assert sorted(fitted) == [2, 4]
+    assert shared.val_roc_auc == pytest.approx(alone.val_roc_auc, abs=1e-12)
+
+
 def test_a_bound_on_fitting_rows_still_scores_every_row(panel, split):
     (trial,) = selection.grid_search(panel, [churn.LOGISTIC_REGRESSION], max_fitting_rows=1000).collect()
     assert 900 < trial.train_rows < 1100 < split.train.rows and trial.val_rows == split.val.rows
