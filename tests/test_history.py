@@ -9,6 +9,7 @@ from tillmark.operators import cleaning
 from tillmark.plans.cleaning import save_cleaning
 from tillmark.sources import history
 from tillmark.sources.inputs import Inputs
+from tillmark.sources.scratch import materialize
 from tillmark.sources.store import OPEN_FILES_SETTING, Store
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -47,3 +48,15 @@ def test_lines_are_shuffled_only_where_files_would_be_small_or_many(
     assert stored.fences == cleaning.PriceCensus.of(raw).fences
     expected = history.as_stored(raw.distinct(), stored.fences).select(history.STORED.names)
     assert_same_table(stored.with_raw_values(), expected)
+
+
+def test_only_repeated_lines_get_a_scratch_copy(spark, raw, monkeypatch):
+    sizes = []
+
+    def counted(table):
+        sizes.append(table.count())
+        return materialize(table)
+
+    monkeypatch.setattr(cleaning, "materialize", counted)
+    assert save_cleaning(raw, Store(spark)).transactions().count() == len(LINES) - 2
+    assert sizes == [1, 1]
