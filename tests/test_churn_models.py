@@ -197,6 +197,22 @@ def test_rolling_origins_fit_only_on_labels_known_by_then(spark, medium_shop, pa
         assert fold.mean_roc_auc == pytest.approx(sum(other.roc_auc for other in folds) / len(folds))
 
 
+def test_only_seeded_fits_shuffle_and_copy_their_rows(panel, split, monkeypatch):
+    (expected,) = churn.LOGISTIC_REGRESSION.fit(TrainingSet.of(panel, split.val))
+    copied, lay_out = [], classifiers.laid_out_for_fitting
+
+    def noted_layout(table, key, rows):
+        copied.append(rows)
+        return lay_out(table, key, rows)
+
+    monkeypatch.setattr(classifiers, "laid_out_for_fitting", noted_layout)
+    (found,) = ChurnModel.fit(churn.LOGISTIC_REGRESSION, panel, split.val).members
+    assert copied == []
+    assert found.coefficients.toArray() == pytest.approx(expected.coefficients.toArray(), abs=1e-9)
+    ChurnModel.fit(RandomForest(1, 1), panel, split.val)
+    assert copied == [split.val.rows]
+
+
 def test_rolling_origins_without_both_classes_have_no_score(panel):
     folds = selection.rolling_origin(panel.withColumn("future_churn", F.lit(0)), churn.LOGISTIC_REGRESSION)
     assert folds.select("roc_auc", "mean_roc_auc").collect() == [(None, None)] * 5
