@@ -37,7 +37,8 @@ class Bags:
 
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
     """Hashes of all runs of ``width`` words, in lower case, with how often each occurs. Fewer words are one run."""
-    split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    # Arrow can leave the white space that ends a batch's last text on its last word, so it is trimmed first.
+    split = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(pc.utf8_lower(texts)))
     data, offsets = arrays.utf8_buffer(split.flatten())
     lengths = np.diff(offsets)
     counts = np.diff(arrays.offsets_of(lengths > 0)[split.offsets.to_numpy()])
