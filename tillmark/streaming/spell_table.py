@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.cleaning import latest_date, purchases
-from tillmark.operators.joins import thinned
+from tillmark.operators.joins import sieved
 from tillmark.operators.rfm import CHURN_DAYS
 from tillmark.operators.spells import activity_spells, order_steps, summed_steps
 from tillmark.sources.batches import BatchTable
@@ -36,7 +36,7 @@ class SpellTable:
         added = self._visits.write(batch, visits)
         changes = self._steps.write(batch, self._changed_steps(added, self._visits.read(through=batch - 1)))
         touched = changes.select("customer_id").distinct()
-        likely = thinned(self._steps.read(through=batch), changes, ["customer_id"], changes.count())
+        likely = sieved(self._steps.read(through=batch), changes, ["customer_id"], changes.count())
         steps = likely.join(touched, "customer_id", "left_semi")
         self._spells.write(batch, activity_spells(summed_steps(steps)))
 
@@ -49,6 +49,6 @@ class SpellTable:
     def _changed_steps(added: DataFrame, earlier: DataFrame) -> DataFrame:
         """The steps of the added orders as they are now, less the steps that those orders had before."""
         rows, low, high = added.agg(F.count("*"), F.min("order_id"), F.max("order_id")).first()
-        before = purchases(thinned(earlier.filter(F.col("order_id").between(low, high)), added, ["order_id"], rows))
+        before = purchases(sieved(earlier.filter(F.col("order_id").between(low, high)), added, ["order_id"], rows))
         undone = order_steps(before).withColumn("orders", -F.col("orders"))
         return summed_steps(order_steps(before.union(purchases(added))).union(undone))
