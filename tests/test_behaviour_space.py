@@ -1,3 +1,4 @@
+from tillmark.models import segmentation
 from tillmark.models.segmentation import CLUSTER_FEATURES, BehaviourSpace
 
 
@@ -7,3 +8,18 @@ def test_short_passes_take_no_more_tasks_than_there_are_cores(spark):
     points = space._laid_out(space.vectors()).table
     assert points.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
     assert points.count() == 60_000
+
+
+def test_silhouettes_read_stored_clusters_instead_of_finding_them_in_every_pass(spark, monkeypatch, capsys):
+    silhouettes = segmentation.silhouettes
+
+    def explained(points, labellings):
+        points.table.explain()
+        return silhouettes(points, labellings)
+
+    monkeypatch.setattr(segmentation, "silhouettes", explained)
+    figures = [f"double(id % 2) AS {name}" for name in CLUSTER_FEATURES]
+    space = BehaviourSpace.of(spark.range(20).selectExpr("string(id) AS customer_id", *figures))
+    assert round(space.compare_cluster_counts([2]).silhouettes[2], 6) == 1
+    plan = capsys.readouterr().out
+    assert "cluster_of_2" in plan and "array_min" not in plan
